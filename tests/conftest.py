@@ -6,6 +6,7 @@ The input folders (sf0.001, sf0.01, sf0.1) live under the folder named by the
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -67,6 +68,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
