@@ -115,7 +115,8 @@ def meter_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
                        (F.col("time_id") - 1).alias("gap_end"),
                        (F.col("time_id") - F.col("_prev") - 1).alias("hours"))
     days = t.time_slots.select(F.col("time_id").alias("gap_start"), F.col("day").alias("start_day"))
-    return join_dim(gaps, days, "gap_start", "left")
+    return join_dim(gaps, days, "gap_start", "left").select(
+        "meter_id", "gap_start", "gap_end", "hours", "start_day")
 
 
 def meter_zero_runs(spark: SparkSession, root: str, min_hours: int = 3) -> DataFrame:
