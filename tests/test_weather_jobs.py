@@ -115,3 +115,46 @@ def test_gap_fill_matches_pandas(spark, root):
         assert len(mine) == len(want)
         assert np.allclose(mine["temp"].to_numpy(), want.to_numpy(), atol=1e-9)
         assert (mine["filled"].to_numpy() == full.isna().to_numpy()).all()
+
+
+def _write_station_file(path, frame, codes):
+    # Station layout: unnamed timestamp column first, then measures by code.
+    out = frame.rename(columns={v: k for k, v in codes.items()}).set_index("obs_ts")
+    out.index.name = None
+    out[[c for c in codes]].to_csv(path, date_format="%Y-%m-%d %H:%M:%S")
+
+
+def test_station_files_round_trip(spark, small_root, tmp_path):
+    from gridcast.sources.station_files import STATION_CODES, read_station_files
+
+    obs = pd.read_parquet(f"{small_root}/weather_obs.parquet")
+    files = sorted(obs.source_file.unique())[:4]
+    for i, name in enumerate(files):
+        part = obs[obs.source_file == name].drop(columns="source_file")
+        codes = dict(STATION_CODES)
+        if i == 1:  # measures in another order
+            codes = dict(reversed(list(codes.items())))
+        _write_station_file(tmp_path / name, part, codes)
+    # Made-up odd file: a measure missing, blanks, a repeated hour, a bad line.
+    (tmp_path / "ODDSTATION_2020.csv").write_text(
+        ",HUM,TEMP\n2020-01-01 00:00:00,55,\n2020-01-01 00:00:00,55,\n"
+        "2020-01-01 01:00:00,,12.5\nnot-a-time,1,2\n")
+    (tmp_path / "notes.txt").write_text("ignored: not a .csv file\n")
+
+    got = read_station_files(spark, str(tmp_path)).toPandas()
+    want = obs[obs.source_file.isin(files)]
+    odd = pd.DataFrame({
+        "source_file": ["ODDSTATION_2020.csv"] * 3,
+        "obs_ts": pd.to_datetime(["2020-01-01 00:00", "2020-01-01 00:00", "2020-01-01 01:00"]),
+        "temp": [np.nan, np.nan, 12.5], "pressure": [np.nan] * 3, "wind_dir": [np.nan] * 3,
+        "wind_speed": [np.nan] * 3, "humidity": [55.0, 55.0, np.nan]})
+    want = pd.concat([want, odd], ignore_index=True)
+    cols = list(want.columns)
+
+    def canon(df):
+        df = df[cols].copy()
+        df["obs_ts"] = pd.to_datetime(df["obs_ts"]).astype("datetime64[us]")
+        return df.sort_values(cols, na_position="first").reset_index(drop=True)
+
+    assert len(got) == len(want)
+    pd.testing.assert_frame_equal(canon(got), canon(want), check_dtype=False)
