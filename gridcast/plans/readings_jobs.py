@@ -134,6 +134,34 @@ def meter_zero_runs(spark: SparkSession, root: str, min_hours: int = 3) -> DataF
     return runs.filter(F.col("hours") >= min_hours).drop("_g")
 
 
+def meter_reading_spikes(spark: SparkSession, root: str, factor: float = 40.0) -> DataFrame:
+    """Current readings at least ``factor`` times their meter's typical size.
+
+    A meter's typical size is the exact median of the absolute values of its
+    non-zero current readings; a reading is flagged when its absolute value
+    reaches ``factor`` times that median.  Such spikes (unit slips, stuck
+    multipliers) distort regional sums and model training long before they
+    show in a regional series, because one meter is a small share of a
+    point, and the hot point has many meters.  Readings whose hour is not in
+    time_slots are kept with a NULL ``ts``.
+
+    The median is a window over each meter's readings: one shuffle by
+    meter, and a meter holds at most one current reading per hour, so no
+    window grows with the data however many meters a point has.
+    """
+    t = Tables(spark, root)
+    cur = current_readings(t.meter_readings).filter(F.col("net_demand").isNotNull())
+    size = F.abs(F.col("net_demand").cast("double"))
+    typical = F.median(F.when(size > 0, size)).over(Window.partitionBy("meter_id"))
+    flagged = (cur.withColumn("meter_median", typical)
+               .filter((F.col("meter_median") > 0) & (size >= factor * F.col("meter_median"))))
+    slots = t.time_slots.select("time_id", hour_ending_ts("day", "hour_ending").alias("ts"))
+    out = join_dim(flagged, slots, "time_id", "left")
+    return out.select("meter_id", "topology_id", "time_id", "ts",
+                      F.col("net_demand").cast("double").alias("net_demand"), "meter_median",
+                      (size / F.col("meter_median")).alias("ratio"))
+
+
 def stale_meters(spark: SparkSession, root: str, spec: ForecastSpec = DEFAULT_SPEC,
                  silent_days: int = 7) -> DataFrame:
     """Meters whose latest reported day is more than ``silent_days`` before ``as_of``."""

@@ -22,6 +22,7 @@ from conftest import assert_same
     "meter_coverage_gaps",
     "meter_zero_runs",
     "stale_meters",
+    "meter_reading_spikes",
     "region_hour_completeness",
     "point_hourly_demand",
     "corrected_regional_demand",
@@ -62,3 +63,34 @@ def test_clean_name_rules(spark):
     df = spark.createDataFrame([("  planta   Añelo\tnodo ",), ("PLANTA AÑELO NODO",)], "n string")
     got = {row.c for row in df.select(r.clean_point_name("n").alias("c")).collect()}
     assert got == {"PLANTA AÑELO NODO"}
+
+
+def test_spikes_on_built_rows(spark, tmp_path):
+    # Made-up readings: meter 1 has one x50 reading and one x40 negative
+    # reading; meter 2 is all zeros (no typical size); meter 3 has a NULL.
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    from gridcast.sources.tables import SCHEMAS
+
+    loaded = dt.datetime(2020, 1, 5)
+    vals = {1: [1.0, 2.0, 2.0, 2.0, 100.0, -80.0, 0.0], 2: [0.0, 0.0, 0.0], 3: [None, 5.0, 5.0]}
+    rows = []
+    for meter, vs in vals.items():
+        for i, v in enumerate(vs):
+            rows.append((i + 1, 10, meter, None if v is None else f"{v:.3f}", loaded))
+    rows.append((5, 10, 1, "100.000", loaded))  # exact repeat counts once
+    folder = str(tmp_path)
+    readings = spark.createDataFrame(
+        [(a, b, c, None if d is None else Decimal(d), e) for a, b, c, d, e in rows],
+        SCHEMAS["meter_readings"])
+    readings.write.parquet(os.path.join(folder, "meter_readings.parquet"))
+    slots = spark.createDataFrame([(i, dt.date(2020, 1, 1), f"{i:02d}") for i in range(1, 7)],
+                                  SCHEMAS["time_slots"])
+    slots.write.parquet(os.path.join(folder, "time_slots.parquet"))
+    got = sorted((x.meter_id, x.time_id, x.net_demand, x.ratio, x.ts is None)
+                 for x in r.meter_reading_spikes(spark, folder).collect())
+    # meter 1: median of |1, 2, 2, 2, 100, 80| = 2 -> 100 (x50) and -80 (x40) flagged;
+    # time_id 7 has no time slot, so its ts is NULL (it is 0.0 and not flagged).
+    assert got == [(1, 5, 100.0, 50.0, False), (1, 6, -80.0, 40.0, False)]
