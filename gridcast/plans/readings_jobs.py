@@ -39,6 +39,27 @@ def readings_ingest(spark: SparkSession, root: str, output_path: str | None = No
     return ingest_readings(t.meter_readings, t.time_slots, t.demand_points, out)
 
 
+def ingest_audit_by_load_day(spark: SparkSession, root: str,
+                             output_path: str | None = None) -> DataFrame:
+    """Rows and meters per UTC load day and ingest outcome, read back from the ingest output.
+
+    Runs the validated ingest, then counts what it wrote: ``status`` is
+    ``valid`` or the quarantine reason, and ``day_share`` is the status's
+    share of that load day's rows, so a day whose quarantine share jumps
+    stands out.  Counting the written table (not the classification in
+    memory) audits what downstream jobs will actually read.
+    """
+    t = Tables(spark, root)
+    out = output_path or fresh_path(spark, "readings_ingest")
+    ingest_readings(t.meter_readings, t.time_slots, t.demand_points, out)
+    written = spark.read.option("basePath", out).parquet(out)
+    agg = written.groupBy(utc_date("loaded_at").alias("load_day"), "status").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("meter_id").alias("meters"))
+    day = Window.partitionBy("load_day")
+    return agg.select("load_day", "status", "rows", "meters",
+                      (F.col("rows") / F.sum("rows").over(day)).alias("day_share"))
+
+
 def readings_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge all readings into a persistent current-readings table and return it."""
     t = Tables(spark, root)

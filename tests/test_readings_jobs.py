@@ -16,6 +16,7 @@ from conftest import assert_same
 @pytest.mark.parametrize("name", [
     "readings_upsert",
     "readings_ingest",
+    "ingest_audit_by_load_day",
     "duplicate_readings_report",
     "orphan_readings",
     "late_arrival_profile",
