@@ -124,11 +124,22 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 # meters
 # --------------------------------------------------------------------------
 
+def by_meter(readings: DataFrame) -> DataFrame:
+    """Readings hash-partitioned by meter.
+
+    Per-meter jobs dedupe or pick current rows by (meter, hour) and then run
+    windows by meter.  One shuffle by meter satisfies both steps, where
+    letting each step shuffle would move the whole fact twice.
+    """
+    return readings.repartition("meter_id")
+
+
 def meter_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of hours a meter missed between its first and last reading."""
     t = Tables(spark, root)
     slots = t.time_slots.select("time_id")
-    ids = join_dim(t.meter_readings.select("meter_id", "time_id"), slots, "time_id").distinct()
+    ids = join_dim(by_meter(t.meter_readings.select("meter_id", "time_id")), slots,
+                   "time_id").distinct()
     w = Window.partitionBy("meter_id").orderBy("time_id")
     gaps = ids.withColumn("_prev", F.lag("time_id").over(w)).filter(
         F.col("time_id") - F.col("_prev") > 1)
@@ -143,7 +154,7 @@ def meter_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 def meter_zero_runs(spark: SparkSession, root: str, min_hours: int = 3) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive reported hours whose current value is 0 or NULL."""
     t = Tables(spark, root)
-    cur = current_readings(t.meter_readings)
+    cur = current_readings(by_meter(t.meter_readings))
     cur = join_dim(cur, t.time_slots.select("time_id"), "time_id")
     dead = cur.filter(F.col("net_demand").isNull() | (F.col("net_demand") == 0)).select(
         "meter_id", "time_id")
@@ -166,12 +177,13 @@ def meter_reading_spikes(spark: SparkSession, root: str, factor: float = 40.0) -
     point, and the hot point has many meters.  Readings whose hour is not in
     time_slots are kept with a NULL ``ts``.
 
-    The median is a window over each meter's readings: one shuffle by
-    meter, and a meter holds at most one current reading per hour, so no
-    window grows with the data however many meters a point has.
+    The median is a window over each meter's readings.  The readings are
+    shuffled once, by meter, which serves both the choice of current rows
+    and the window; a meter holds at most one current reading per hour, so
+    no window grows with the data however many meters a point has.
     """
     t = Tables(spark, root)
-    cur = current_readings(t.meter_readings).filter(F.col("net_demand").isNotNull())
+    cur = current_readings(by_meter(t.meter_readings)).filter(F.col("net_demand").isNotNull())
     size = F.abs(F.col("net_demand").cast("double"))
     typical = F.median(F.when(size > 0, size)).over(Window.partitionBy("meter_id"))
     flagged = (cur.withColumn("meter_median", typical)
