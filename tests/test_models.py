@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -134,3 +135,46 @@ def test_backfill_resumes_without_duplicates(spark, small_root, trained, tmp_pat
             .select("run_date").distinct().collect()}
     assert {r.run_date for r in again.collect()} == runs
     assert all(r.status == "done" and r.rows <= 72 * 9 for r in again.collect())
+
+
+def test_errors_by_lead_brute_force(spark):
+    # Made-up forecasts and actuals, with a NULL forecast, a zero actual and
+    # a forecast hour without an actual.
+    fc_rows = [("2021-11-01", "AND", "2021-11-01 01:00:00", 10.0),
+               ("2021-11-01", "AND", "2021-11-01 02:00:00", 14.0),
+               ("2021-11-02", "AND", "2021-11-02 01:00:00", 8.0),
+               ("2021-11-01", "CAP", "2021-11-02 01:00:00", 5.0),
+               ("2021-11-01", "CAP", "2021-11-02 02:00:00", None),
+               ("2021-11-01", "CAP", "2021-11-02 03:00:00", 7.0)]
+    act_rows = [("AND", "2021-11-01 01:00:00", 12.0), ("AND", "2021-11-01 02:00:00", 14.0),
+                ("AND", "2021-11-02 01:00:00", 10.0), ("CAP", "2021-11-02 01:00:00", 0.0),
+                ("CAP", "2021-11-02 02:00:00", 3.0)]
+    forecasts = spark.createDataFrame(fc_rows, "run_date string, region string, ts string, forecast double") \
+        .select(F.col("run_date").cast("date").alias("run_date"), "region",
+                F.col("ts").cast("timestamp_ntz").alias("ts"), "forecast")
+    actual = spark.createDataFrame(act_rows, "region string, ts string, demand double") \
+        .select("region", F.col("ts").cast("timestamp_ntz").alias("ts"), "demand")
+    got = {(r.region, r.lead_hours): (r.n, r.bias, r.mae, r.mape)
+           for r in fc.errors_by_lead(forecasts, actual).collect()}
+    want = {}
+    act = {(r, t): d for r, t, d in act_rows}
+    for run, region, ts, f in fc_rows:
+        if f is None or (region, ts) not in act:
+            continue
+        lead = int((pd.Timestamp(ts) - pd.Timestamp(run)).total_seconds() // 3600)
+        want.setdefault((region, lead), []).append((f - act[(region, ts)], act[(region, ts)]))
+    assert set(got) == set(want)
+    for k, errs in want.items():
+        n, bias, mae, mape = got[k]
+        assert n == len(errs)
+        assert math.isclose(bias, sum(e for e, _ in errs) / n)
+        assert math.isclose(mae, sum(abs(e) for e, _ in errs) / n)
+        rel = [abs(e) / a for e, a in errs if a > 0]
+        assert (mape is None and not rel) or math.isclose(mape, sum(rel) / len(rel))
+
+
+def test_forecast_error_by_lead_runs_on_published(spark, small_root, trained, tmp_path):
+    got = fc.forecast_error_by_lead(spark, small_root, output_path=str(tmp_path / "fc"), spec=SPEC)
+    rows = got.collect()
+    assert rows and all(r.n > 0 and r.mae >= abs(r.bias) - 1e-9 for r in rows)
+    assert {r.region for r in rows} <= set(trained.region)
