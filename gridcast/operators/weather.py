@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridcast.config import WEATHER_MEASURES
 from gridcast.functions.savgol import hat_matrix
 from gridcast.operators.series import sequence_numbers
-from gridcast.runtime import join_dim
+from gridcast.runtime import cut_lineage, join_dim
 
 
 def station_key(name) -> Column:
@@ -105,7 +105,14 @@ def savgol_smooth(df: DataFrame, keys: list[str], order: list, cols=WEATHER_MEAS
     blocks of ``block_rows``; each block also receives the ``window - 1`` rows
     on either side as context, so the sliding frame never needs a whole series
     in one task.
+
+    The input is referenced several times (row counts, numbering, context
+    copies), so it is materialised once first: whatever produced it (for
+    the training set, a scan and aggregation of the whole readings fact) runs
+    once, not once per reference.  The input is a series per key and hour,
+    bounded by keys x hours, not by the size of the readings.
     """
+    df = cut_lineage(df)
     half = window // 2
     span = window - 1
     hmat = hat_matrix(window, degree)
