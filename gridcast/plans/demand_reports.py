@@ -19,7 +19,7 @@ from gridcast.config import DEFAULT_SPEC, ForecastSpec
 from gridcast.functions.timecols import month_start, weekday0, year_of
 from gridcast.operators import calendars, demand
 from gridcast.operators.series import epoch_hours, sequence_numbers, top_k
-from gridcast.runtime import join_dim
+from gridcast.runtime import cut_lineage, join_dim
 from gridcast.sources.tables import Tables
 
 
@@ -33,6 +33,17 @@ def regional_hourly(t: Tables, start_day=None) -> DataFrame:
                                 t.excluded_agents, start_day=start_day)
 
 
+def hourly_once(t: Tables, start_day=None) -> DataFrame:
+    """Hourly regional demand materialised once, for jobs that read it twice or more.
+
+    Jobs comparing an hour with earlier hours join the series to itself, and
+    numbering reads it twice; without this each reference would scan and
+    aggregate the whole readings fact again.  The series is regions x hours,
+    small whatever the size of the readings.
+    """
+    return cut_lineage(regional_hourly(t, start_day))
+
+
 def hourly_regional_demand(spark: SparkSession, root: str,
                            spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """Hourly demand per region over the history window ending at ``spec.as_of``.
@@ -45,7 +56,7 @@ def hourly_regional_demand(spark: SparkSession, root: str,
 def ordered_region_series(spark: SparkSession, root: str,
                           spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """Hourly demand rows numbered 1.. per region in time order (``seq``)."""
-    hourly = regional_hourly(Tables(spark, root), spec.history_start)
+    hourly = hourly_once(Tables(spark, root), spec.history_start)
     numbered = sequence_numbers(hourly, ["region"], ["ts"], bucket=F.col("day"))
     return numbered.select("region", "ts", (F.col("seq") + 1).alias("seq"), "demand")
 
@@ -98,7 +109,7 @@ def monthly_load_factor(spark: SparkSession, root: str) -> DataFrame:
 
 def year_over_year_growth(spark: SparkSession, root: str) -> DataFrame:
     """Monthly energy and average demand against the same month a year earlier."""
-    monthly = monthly_energy(regional_hourly(Tables(spark, root)))
+    monthly = monthly_energy(hourly_once(Tables(spark, root)))
     prior = monthly.select(
         "region",
         F.add_months("month", 12).alias("month"),
@@ -153,7 +164,7 @@ def regime_effect(spark: SparkSession, root: str,
     weight.
     """
     t = Tables(spark, root)
-    hourly = regional_hourly(t)
+    hourly = hourly_once(t)
     cal = calendars.regime_calendar(t.time_slots, calendars.default_regimes(spark, spec))
     cal = cal.filter(F.col("regime") > 0)
     during = join_dim(hourly, cal, "day", "inner").groupBy("region", "regime").agg(
@@ -184,7 +195,7 @@ def rolling_week_demand(spark: SparkSession, root: str) -> DataFrame:
     read-only context, so the frame is complete without holding a region's
     whole history in one task.
     """
-    hourly = regional_hourly(Tables(spark, root)).select("region", "ts", "demand")
+    hourly = hourly_once(Tables(spark, root)).select("region", "ts", "demand")
     eh = epoch_hours("ts")
     base = hourly.withColumn("_h", eh).withColumn("_blk", year_of("ts"))
     own = base.withColumn("_ctx", F.lit(False))
@@ -204,7 +215,7 @@ def rolling_week_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_max_ramp(spark: SparkSession, root: str) -> DataFrame:
     """Steepest hour-to-hour rise and fall per region and day."""
-    hourly = regional_hourly(Tables(spark, root))
+    hourly = hourly_once(Tables(spark, root))
     prev = _shifted(hourly, 1, "prev_demand")
     ramps = hourly.join(prev, ["region", "ts"], "inner").select(
         "region", "ts", "day", (F.col("demand") - F.col("prev_demand")).alias("ramp"))
@@ -219,7 +230,7 @@ def daily_max_ramp(spark: SparkSession, root: str) -> DataFrame:
 def demand_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
     """Hours whose demand is more than ``threshold`` sample deviations from the
     same hour of the week over the previous four weeks (at least 3 present)."""
-    hourly = regional_hourly(Tables(spark, root)).select("region", "ts", "demand")
+    hourly = hourly_once(Tables(spark, root)).select("region", "ts", "demand")
     refs = hourly.select(
         "region",
         F.explode(F.array(*[F.timestamp_add("HOUR", F.lit(168 * k), F.col("ts"))
@@ -236,7 +247,7 @@ def demand_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) ->
 
 def seasonal_naive_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Errors of the same-hour-last-week forecast per region and year."""
-    hourly = regional_hourly(Tables(spark, root))
+    hourly = hourly_once(Tables(spark, root))
     last_week = _shifted(hourly, 168, "baseline")
     joined = hourly.join(last_week, ["region", "ts"], "inner")
     err = F.col("demand") - F.col("baseline")
