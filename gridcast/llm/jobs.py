@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe_automaton, simhash_dedup, token_files
+from gridcast.llm import bpe_automaton, language_id, quality_classifier, simhash_dedup, token_files, toxicity
+from gridcast.llm.training import fold
 from gridcast.runtime import fresh_path
 from gridcast.sources.tables import read_table
 
@@ -38,3 +39,34 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash_dedup.near_duplicates(read_table(spark, root, "documents"), length=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def _labelled(spark: SparkSession, root: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """Texts with their label, without the held-out fold."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", label)
+    return docs.join(labels.where(fold(F.col("doc_id"), folds) != held_out), "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with the examples nearest to it.  Fold 0 of 5 is held out."""
+    model = toxicity.train(_labelled(spark, root, "toxic", 5, 0), "toxic")
+    found = toxicity.score(read_table(spark, root, "documents"), model)
+    return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document.  Fold 2 of 4 is held out."""
+    model = quality_classifier.train(_labelled(spark, root, "quality", 4, 2), "quality")
+    found = quality_classifier.score(read_table(spark, root, "documents"), model)
+    return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document.  Fold 2 of 4 is held out."""
+    docs = read_table(spark, root, "documents")
+    model = language_id.train(docs.where(fold(F.col("doc_id"), 4) != 2))
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")

@@ -18,6 +18,10 @@ import pyarrow.compute as pc
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Everything but ASCII letters and the bytes of other characters.
+NOT_LETTER = np.ones(256, dtype=bool)
+NOT_LETTER[65:91] = NOT_LETTER[97:123] = NOT_LETTER[128:] = False
+
 # Upper-case ASCII letters to lower case; every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -43,7 +47,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Slice]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 20, max_texts: int = 1 << 20) -> Iterator[Slice]:
     """Cut a text column into slices of at most ``max_bytes``, or one longer text."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -54,15 +58,15 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Slice]:
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = min(max(end, row + 1), row + max_texts, len(texts))
         part = offsets[row:end + 1]
         yield Slice(row, data[part[0]:part[-1]], part - part[0])
         row = end
 
 
-def words(part: Slice) -> Words:
+def words(part: Slice, separators: np.ndarray = IS_SPACE) -> Words:
     """Maximal runs of bytes that are not word separators, within each document."""
-    solid = ~IS_SPACE[part.data]
+    solid = ~separators[part.data]
     edge = np.zeros(len(solid) + 1, dtype=bool)
     edge[part.offsets] = True
     before = np.empty_like(solid)
