@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe_automaton, language_id, quality_classifier, simhash_dedup, token_files, toxicity
+from gridcast.llm import (bpe_automaton, decontamination, language_id, quality_classifier,
+                          simhash_dedup, token_files, toxicity)
+from gridcast.llm import line_quality as line_quality_rules
 from gridcast.llm.training import fold
 from gridcast.runtime import fresh_path
 from gridcast.sources.tables import read_table
@@ -70,3 +72,16 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(docs.where(fold(F.col("doc_id"), 4) != 2))
     found = language_id.predict(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with its similarity and place."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts and verdict of every document."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").select("doc_id", "quality")
+    model = line_quality_rules.train(docs.select("doc_id", "text").join(labels, "doc_id"), "quality")
+    return line_quality_rules.judge(docs, model)
