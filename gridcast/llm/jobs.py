@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import (bpe_automaton, decontamination, language_id, quality_classifier,
-                          simhash_dedup, token_files, toxicity)
+                          secret_scan, simhash_dedup, token_files, toxicity)
 from gridcast.llm import line_quality as line_quality_rules
 from gridcast.llm.training import fold
 from gridcast.runtime import fresh_path
@@ -85,3 +85,12 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").select("doc_id", "quality")
     model = line_quality_rules.train(docs.select("doc_id", "text").join(labels, "doc_id"), "quality")
     return line_quality_rules.judge(docs, model)
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Places of secrets in every document, with counts and a digest of the known forms."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [secret_scan.count_kind("base_spans", k).alias(f"n_{name}")
+              for k, name in enumerate(secret_scan.BASE)]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_text("base_spans"), 256).alias("base_sha256"),
+                        secret_scan.span_text("spans").alias("spans"))
