@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import (bpe_automaton, decontamination, language_id, quality_classifier,
-                          secret_scan, simhash_dedup, token_files, toxicity)
+                          secret_scan, simhash_dedup, substring_dedup, token_files, toxicity)
 from gridcast.llm import line_quality as line_quality_rules
 from gridcast.llm.training import fold
 from gridcast.runtime import fresh_path
@@ -94,3 +94,8 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
               for k, name in enumerate(secret_scan.BASE)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text("base_spans"), 256).alias("base_sha256"),
                         secret_scan.span_text("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document earlier documents already have, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, root, "documents")).drop("kept")
