@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +114,34 @@ def matches(part: Slice, index: ItemIndex, min_similarity: float) -> list[tuple[
     return out
 
 
+def item_blocks(items: DataFrame, max_bits: int) -> Iterator[Broadcast]:
+    """Indexes of the benchmark items, each over a bounded number of bytes."""
+    items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(r"text rlike '\\S'")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // ITEM_BYTES)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        rows.sort(key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
+        if rows:
+            yield items.sparkSession.sparkContext.broadcast(
+                ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], max_bits))
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, max_bits: int = 20,
+               text_col: str = "text") -> DataFrame:
+    """The documents, whole rows, that contain no benchmark item (see ``find_leaks``)."""
+    for shared in item_blocks(items, max_bits):
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch.column(text_col)):
+                    clean = np.ones(part.n, dtype=bool)
+                    clean[[m[0] for m in matches(part, shared.value, min_similarity)]] = False
+                    yield batch.slice(part.first, part.n).filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, max_bits: int = 20,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of every
@@ -122,20 +151,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, m
     so such an item matches only a text that consists of it.  Null and empty texts
     and items match nothing.  ``items`` has ``item_id`` and ``text``.
     """
-    items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(r"text rlike '\\S'")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // ITEM_BYTES)
     texts = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text"))
     schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        if not rows:
-            continue
-        rows.sort(key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
-        shared = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], max_bits))
-
+    for shared in item_blocks(items, max_bits):
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column(0)

@@ -155,3 +155,17 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     return (docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text"))
             .mapInArrow(run, "doc_id long, score double"))
+
+
+def keep_good(docs: DataFrame, model: Model, least: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The documents, whole rows, whose score is at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, slope, offset = shared.value
+        for batch in batches:
+            for part in slices(batch.column(text_col), max_texts=MAX_TEXTS):
+                margins = score_rows(indicators(part), weights).astype(np.float64)
+                yield batch.slice(part.first, part.n).filter(pa.array(sigmoid(slope * margins + offset) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -33,7 +33,7 @@ SIZE = 50
 ANCHOR = 20
 REACH = SIZE - ANCHOR + 1  # anchor places within a string
 CHUNK_BYTES = 4 << 20
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 HASH_BITS = 40
 NO_ID = np.iinfo(np.int64).max
 
