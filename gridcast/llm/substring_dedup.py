@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.suffix_sort import SuffixSorter
-from gridcast.llm.textbatch import Slice, byte_strings, owner, ranges, slices
+from gridcast.llm.textbatch import Slice, byte_strings, owner, packed_strings, ranges, slices
 from gridcast.runtime import fresh_path
 
 SIZE = 50
@@ -34,6 +34,7 @@ ANCHOR = 20
 REACH = SIZE - ANCHOR + 1  # anchor places within a string
 CHUNK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
+SORT_STRINGS = 1 << 18  # sorted at a time
 HASH_BITS = 40
 NO_ID = np.iinfo(np.int64).max
 
@@ -198,6 +199,15 @@ def _shard_row(shard: int, chunk: int, data: np.ndarray, ids: np.ndarray, runs:
         names=["shard", "chunk", "text", "sizes", "anchors", "places", "ids", "which", "starts", "cut"])
 
 
+def _batches(texts: np.ndarray, anchor: np.ndarray, n_strings: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut texts, sorted by anchor, into batches of whole anchors and a bounded number of strings."""
+    if len(texts):
+        batch = np.cumsum(n_strings[texts]) // SORT_STRINGS
+        heads = np.flatnonzero(np.diff(anchor[texts], prepend=-1))
+        new = heads[np.flatnonzero(np.diff(batch[heads], prepend=-1))]
+        yield from np.split(texts, new[1:])
+
+
 def _repeated_ranges(found: pa.Table) -> pa.Table:
     """Byte ranges of each chunk of a shard that an earlier document has."""
     def joined(name: str, dtype: str) -> list[np.ndarray]:
@@ -209,7 +219,7 @@ def _repeated_ranges(found: pa.Table) -> pa.Table:
     ids = np.concatenate(joined("ids", "<i8"))
     begins = np.cumsum(sizes) - sizes
     # Equal surroundings first: all but the earliest document's go whole.
-    coded = byte_strings(text, begins, begins + sizes).dictionary_encode().indices.to_numpy()
+    coded = packed_strings(text, sizes).dictionary_encode().indices.to_numpy()
     least = np.full(int(coded.max(initial=-1)) + 1, NO_ID)
     np.minimum.at(least, coded, ids)
     example = np.zeros(len(least), dtype=np.int64)
@@ -218,17 +228,20 @@ def _repeated_ranges(found: pa.Table) -> pa.Table:
     # The rest is settled string by string, among different surroundings of one anchor.
     anchor = np.unique(np.concatenate(joined("anchors", "<i8"))[example], return_inverse=True)[1]
     several = np.flatnonzero(np.bincount(anchor)[anchor] > 1) if len(anchor) else np.zeros(0, np.int64)
-    n = sizes[example[several]] - SIZE + 1
-    inner = ranges(np.zeros(len(several), np.int64), n)
-    source = np.repeat(several, n)
-    place = np.concatenate(joined("places", "<i4")).astype(np.int64)[example[source]] - inner
+    several = several[np.argsort(anchor[several], kind="stable")]
+    places = np.concatenate(joined("places", "<i4"))
     repeated = np.zeros(len(text) + 1, dtype=np.int64)  # +1 and -1 at the ends of repeated strings
-    if len(inner):
-        at = begins[example[source]] + inner
-        classes = SuffixSorter(text, SIZE).classes(at, anchor[source] * REACH + place)
+    for some in _batches(several, anchor, sizes[example] - SIZE + 1):
+        entry = example[some]
+        own = text[ranges(begins[entry], sizes[entry])]
+        n = sizes[entry] - SIZE + 1
+        inner, source = ranges(np.zeros(len(some), np.int64), n), np.repeat(np.arange(len(some)), n)
+        at = (np.cumsum(sizes[entry]) - sizes[entry])[source] + inner
+        classes = SuffixSorter(own, SIZE).classes(
+            at, anchor[some][source] * REACH + places[entry][source] - inner)
         earliest = np.full(int(classes.max()) + 1, NO_ID)
-        np.minimum.at(earliest, classes, least[source])
-        late = at[earliest[classes] < least[source]]
+        np.minimum.at(earliest, classes, least[some][source])
+        late = (begins[entry][source] + inner)[earliest[classes] < least[some][source]]
         np.add.at(repeated, late, 1)
         np.add.at(repeated, late + SIZE, -1)
     covered = np.cumsum(repeated)[:-1] > 0

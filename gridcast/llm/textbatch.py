@@ -83,11 +83,15 @@ def words(part: Slice, separators: np.ndarray = IS_SPACE) -> Words:
 def byte_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The given byte ranges as an Arrow binary array."""
     sizes = ends - starts
-    offsets = np.zeros(len(starts) + 1, dtype=np.int64)
+    return packed_strings(data[ranges(starts, sizes)], sizes)
+
+
+def packed_strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Byte strings that lie end to end, as an Arrow binary array without a copy."""
+    offsets = np.zeros(len(sizes) + 1, dtype=np.int64)
     np.cumsum(sizes, out=offsets[1:])
-    picked = data[ranges(starts, sizes)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts),
-                                 [None, pa.py_buffer(offsets), pa.py_buffer(picked)])
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
