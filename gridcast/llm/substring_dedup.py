@@ -230,7 +230,7 @@ def _repeated_ranges(found: pa.Table) -> pa.Table:
     several = np.flatnonzero(np.bincount(anchor)[anchor] > 1) if len(anchor) else np.zeros(0, np.int64)
     several = several[np.argsort(anchor[several], kind="stable")]
     places = np.concatenate(joined("places", "<i4"))
-    repeated = np.zeros(len(text) + 1, dtype=np.int64)  # +1 and -1 at the ends of repeated strings
+    repeated = np.zeros(len(text) + 1, dtype=np.int8)  # +1 and -1 at the ends of repeated strings
     for some in _batches(several, anchor, sizes[example] - SIZE + 1):
         entry = example[some]
         own = text[ranges(begins[entry], sizes[entry])]
@@ -244,19 +244,23 @@ def _repeated_ranges(found: pa.Table) -> pa.Table:
         late = (begins[entry][source] + inner)[earliest[classes] < least[some][source]]
         np.add.at(repeated, late, 1)
         np.add.at(repeated, late + SIZE, -1)
-    covered = np.cumsum(repeated)[:-1] > 0
+    covered = np.cumsum(repeated, dtype=np.int8)[:-1] > 0  # at most SIZE at a byte
     whole = ids > least[coded]
     covered[ranges(begins[whole], sizes[whole])] = True
+    # Covered ranges of every string, then of every place where a chunk has it.
+    head = np.zeros(len(text) + 1, dtype=bool)
+    head[begins] = True
+    head[-1] = True
+    low = np.flatnonzero(covered & (head[:-1] | ~np.append(False, covered[:-1])))
+    high = np.flatnonzero(covered & (head[1:] | ~np.append(covered[1:], False))) + 1
+    bounds = np.searchsorted(low, np.append(begins, len(text)))
     out, first = [], 0
     for own, which, starts, cut in zip(per_chunk, joined("which", "<i4"), joined("starts", "<i4"), joined("cut", "<i4")):
         entry = first + which.astype(np.int64)
         source = np.where(whole[entry], entry, example[coded[entry]])
-        length = sizes[source]
-        inside = covered[ranges(begins[source], length)]
-        target = ranges(starts.astype(np.int64), length)[inside]
-        edges = np.flatnonzero(np.diff(target, prepend=-2) != 1)
-        spans = np.column_stack([target[edges], np.append(target[edges[1:] - 1], target[-1:]) + 1]) \
-            if len(target) else np.zeros((0, 2), np.int64)
+        n = bounds[source + 1] - bounds[source]
+        part, move = ranges(bounds[source], n), np.repeat(starts - begins[source], n)
+        spans = np.column_stack([low[part] + move, high[part] + move])
         out.append(np.concatenate([spans.astype("<i4").reshape(-1), cut]).tobytes())
         first += len(own)
     return pa.table({"chunk": found["chunk"], "cut": pa.array(out, pa.binary())})
