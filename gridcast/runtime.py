@@ -17,7 +17,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Upper bound on rows of a dimension that may be broadcast.  Rows are narrow
@@ -97,6 +97,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hour_col(c) -> Column:
-    """Accept a name or a Column."""
-    return F.col(c) if isinstance(c, str) else c
+def path_status(spark: SparkSession, path: str):
+    """File status of ``path`` in whatever file system holds it; None if there is nothing."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(at) if files.exists(at) else None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written yet."""
+    empty = spark.createDataFrame([], schema)
+    if path_status(spark, path) is None:
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)

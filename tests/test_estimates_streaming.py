@@ -8,6 +8,7 @@ import math
 import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from gridcast.plans import demand_reports as d
 from gridcast.plans import estimates as est
 from gridcast.plans.readings_jobs import READING_COLUMNS
 from gridcast.sources.tables import Tables, read_table
+from gridcast.streaming import jobs as streaming_jobs
 from gridcast.streaming import readings_stream as rs
 
 
@@ -162,3 +164,45 @@ def test_sessions_match_batch(spark, small_root, tmp_path):
     want = rs.batch_meter_sessions(readings)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+@pytest.fixture
+def folder_root(spark, small_root, tmp_path):
+    """The same tables with the readings as a folder of part files, the newest loads first."""
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in ("time_slots", "demand_points", "excluded_agents"):
+        shutil.copy(f"{small_root}/{name}.parquet", root)
+    readings = read_table(spark, small_root, "meter_readings")
+    readings.repartitionByRange(4, F.desc("loaded_at")).write.parquet(f"{root}/meter_readings.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize("job", ["streaming_readings_dedup", "streaming_hourly_demand",
+                                 "streaming_daily_peak", "streaming_meter_silence"])
+def test_streams_read_folder_tables(spark, small_root, folder_root, monkeypatch, job):
+    monkeypatch.setattr(streaming_jobs, "FILES_PER_BATCH", 1)
+    got, want = (getattr(streaming_jobs, job)(spark, r) for r in (folder_root, small_root))
+    assert want.count() > 0
+    rounded = [F.round(c, 3).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+    got, want = got.select(*rounded), want.select(*rounded)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_dedup_landing_keeps_old_loads_and_replays(spark, small_root, tmp_path):
+    readings = read_table(spark, small_root, "meter_readings").select(*READING_COLUMNS)
+    cut = readings.selectExpr("percentile_approx(loaded_at, 0.5)").first()[0]
+    old, new = readings.filter(F.col("loaded_at") <= cut), readings.filter(F.col("loaded_at") > cut)
+    out = str(tmp_path / "landed")
+    write = rs._landing_writer(spark, out)
+    for batch_id, batch in ((0, new), (1, old), (1, old), (2, readings)):
+        write(batch, batch_id)
+    landed = rs.read_landed(spark, out)
+    assert landed.count() == readings.distinct().count()
+    assert landed.exceptAll(readings.distinct()).isEmpty()
+
+
+def test_results_of_an_empty_stream(spark, tmp_path):
+    out = str(tmp_path / "nothing")
+    for read in (rs.read_hourly, rs.read_daily, rs.read_side, rs.read_landed, rs.read_sessions):
+        assert read(spark, out).isEmpty()
