@@ -19,8 +19,9 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +34,30 @@ from gridcast.llm.textbatch import slices
 
 NULL_ID = np.iinfo(np.int64).min
 SLICE_BYTES = 16 << 20
+KNOWN_PIECES = 400_000  # kept from one slice to the next
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(text: str):
+    """The tokenizer, and the ids of pieces that this process has encoded with it."""
     from tokenizers import Tokenizer
 
     made = Tokenizer.from_str(text)
     made.no_truncation()
     made.no_padding()
-    return made
+    return made, {}
+
+
+def encode_pieces(spec: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pieces end to end, and the number of ids of each."""
+    tokenizer, known = _tokenizer(spec)
+    new = [p for p in pieces if p not in known]
+    for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[piece] = array("I", coded.ids).tobytes()
+    coded = [known[p] for p in pieces]
+    if len(known) > KNOWN_PIECES:
+        known.clear()
+    return np.frombuffer(b"".join(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -62,18 +77,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
     specials = tuple(t["content"].encode() for t in json.loads(spec).get("added_tokens", []))
-    dtype = "<u2" if max(_tokenizer(spec).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    dtype = "<u2" if max(_tokenizer(spec)[0].get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     shared = docs.sparkSession.sparkContext.broadcast(spec)
     store, path = _open(folder)
     store.create_dir(path, recursive=True)
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded = [e.ids for e in _tokenizer(shared.value).encode_batch_fast(
-            pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for ids in coded for i in ids), np.int64, int(sizes.sum()))
-        return flat, sizes
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:8]}"
@@ -86,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 keys = batch.column(0).fill_null(int(NULL_ID)).to_numpy()
                 ids.write(keys.astype("<i8").tobytes())
                 for piece in slices(batch.column(1), SLICE_BYTES):
-                    flat, first = encode_slice(piece, encode, specials)
+                    flat, first = encode_slice(piece, partial(encode_pieces, shared.value), specials)
                     tokens.write(np.insert(flat, first[1:], end_id).astype(dtype).tobytes())
                     begins = first[:-1] + np.arange(piece.n) + n_tokens
                     offsets.write(begins.astype("<i8").tobytes())
