@@ -24,8 +24,7 @@ from gridcast.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that score under 0.7 for quality."""
-    labels = read_table(spark, root, "labels").select("doc_id", "quality")
-    model = quality_classifier.train(docs.select("doc_id", "text").join(labels, "doc_id"), "quality")
+    model = quality_classifier.train(docs, read_table(spark, root, "labels"), "quality")
     return quality_classifier.keep_good(docs, model)
 
 

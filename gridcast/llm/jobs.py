@@ -43,25 +43,25 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
                         "component_id")
 
 
-def _labelled(spark: SparkSession, root: str, label: str, folds: int, held_out: int) -> DataFrame:
-    """Texts with their label, without the held-out fold."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labels = read_table(spark, root, "labels").select("doc_id", label)
-    return docs.join(labels.where(fold(F.col("doc_id"), folds) != held_out), "doc_id")
+def _labels(spark: SparkSession, root: str, folds: int, held_out: int) -> DataFrame:
+    """The labels without the held-out fold."""
+    return read_table(spark, root, "labels").where(fold(F.col("doc_id"), folds) != held_out)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with the examples nearest to it.  Fold 0 of 5 is held out."""
-    model = toxicity.train(_labelled(spark, root, "toxic", 5, 0), "toxic")
-    found = toxicity.score(read_table(spark, root, "documents"), model)
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train(docs, _labels(spark, root, 5, 0), "toxic")
+    found = toxicity.score(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document.  Fold 2 of 4 is held out."""
-    model = quality_classifier.train(_labelled(spark, root, "quality", 4, 2), "quality")
-    found = quality_classifier.score(read_table(spark, root, "documents"), model)
+    docs = read_table(spark, root, "documents")
+    model = quality_classifier.train(docs, _labels(spark, root, 4, 2), "quality")
+    found = quality_classifier.score(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -82,8 +82,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_table(spark, root, "documents")
-    labels = read_table(spark, root, "labels").select("doc_id", "quality")
-    model = line_quality_rules.train(docs.select("doc_id", "text").join(labels, "doc_id"), "quality")
+    model = line_quality_rules.train(docs, read_table(spark, root, "labels"), "quality")
     return line_quality_rules.judge(docs, model)
 
 

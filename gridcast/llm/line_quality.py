@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridcast.llm.textbatch import Slice, Words, byte_strings, owner, slices, sums, words
-from gridcast.llm.training import labelled_sample
+from gridcast.llm.training import labelled_texts
 
 MIN_WORDS = 50
 SLICE_BYTES = 4 << 20
@@ -188,7 +188,7 @@ def fit(features: np.ndarray, labels: np.ndarray, first: np.ndarray, rounds: int
     return Model(emit, move)
 
 
-def train(labelled: DataFrame, label: str, per_label: int = 1000) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 1000) -> Model | None:
     """Fit to the lines of about ``per_label`` documents of each label (1 good, 0 poor).
 
     Returns None if a label is missing.
@@ -203,8 +203,7 @@ def train(labelled: DataFrame, label: str, per_label: int = 1000) -> Model | Non
                      pa.array([bits[a:b].tobytes() for a, b in zip(cut.first[:-1], cut.first[1:])],
                               pa.binary())], names=["id", "label", "bits"])
 
-    rows = (labelled_sample(labelled.select("doc_id", "text", label), label, per_label)
-            .selectExpr("text", "doc_id", f"cast(`{label}` as int)")
+    rows = (labelled_texts(docs, labels, label, per_label).select("text", "doc_id", label)
             .mapInArrow(run, "id long, label int, bits binary").where("length(bits) > 0").collect())
     rows.sort(key=lambda r: (r["id"] is None, r["id"], r["label"]))
     if {r["label"] for r in rows} != {0, 1}:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridcast.llm.textbatch import LOWER, Slice, byte_strings, owner, slices, words
-from gridcast.llm.training import fit_sigmoid, labelled_sample, sigmoid
+from gridcast.llm.training import fit_sigmoid, labelled_texts, sigmoid
 
 TRIGRAMS = 1 << 13
 SHAPES = 1 << 12
@@ -64,29 +64,34 @@ def indicators(part: Slice) -> np.ndarray:
     return found
 
 
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.sqrt(rows.sum(axis=1, dtype=np.float32)), 1)[:, None]
+def fit_hinge(rows: np.ndarray, ratio: np.ndarray, y: np.ndarray, cost: float = 1.0,
+              rounds: int = 30) -> np.ndarray:
+    """Weights of an L2-regularised hinge-loss model (``y`` is -1 or 1) by dual coordinate descent.
 
-
-def fit_hinge(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Weights of an L2-regularised hinge-loss model (``y`` is -1 or 1), by dual
-    coordinate descent; the last weight is the bias."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(np.float32)
-    square = np.einsum("ij,ij->i", x, x)
-    weights, alpha = np.zeros(x.shape[1], np.float32), np.zeros(len(x))
+    The features are the indicators, scaled by ``ratio`` and the row's length.  The
+    weights returned apply to unscaled indicators; the last one is the bias.
+    """
+    has = [np.flatnonzero(row).astype(np.int32) for row in rows]
+    size = np.maximum(np.sqrt([len(h) for h in has]), 1)
+    step = ratio.astype(np.float64) ** 2
+    square = np.array([step[h].sum() for h in has]) / size ** 2 + 1
+    weights, bias, alpha = np.zeros(len(ratio)), 0.0, np.zeros(len(rows))
     order = np.random.default_rng(0)
     for _ in range(rounds):
         moved = 0.0
-        for i in order.permutation(len(x)):
-            slope = y[i] * float(x[i] @ weights) - 1
+        for i in order.permutation(len(rows)):
+            h = has[i]
+            slope = y[i] * (weights[h].sum() / size[i] + bias) - 1
             new = min(max(alpha[i] - slope / square[i], 0.0), cost)
             if new != alpha[i]:
-                weights += np.float32((new - alpha[i]) * y[i]) * x[i]
+                change = (new - alpha[i]) * y[i]
+                weights[h] += change / size[i] * step[h]
+                bias += change
                 moved = max(moved, abs(new - alpha[i]))
                 alpha[i] = new
         if moved < 1e-3:
             break
-    return weights
+    return np.append(weights, bias).astype(np.float32)
 
 
 def fit(rows: np.ndarray, labels: np.ndarray) -> Model:
@@ -99,9 +104,7 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Model:
         p = rows[labels == 1].sum(axis=0, dtype=np.float64) + 1
         q = rows[labels == 0].sum(axis=0, dtype=np.float64) + 1
         ratio = np.log((p / p.sum()) / (q / q.sum())).astype(np.float32)
-        found = fit_hinge(_normalised(rows) * ratio, np.where(labels == 1, 1, -1))
-        found[:-1] *= ratio
-        return found
+        return fit_hinge(rows, ratio, np.where(labels == 1, 1, -1))
 
     margins, part = np.zeros(len(labels)), np.arange(len(labels)) % 3
     for k in range(3):
@@ -111,13 +114,14 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Model:
 
 
 def score_rows(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _normalised(rows) @ weights[:-1] + weights[-1]
+    size = np.maximum(np.sqrt(rows.sum(axis=1, dtype=np.float32)), 1)
+    return rows @ weights[:-1] / size + weights[-1]
 
 
-def train(labelled: DataFrame, label: str, per_label: int = 1500) -> Model:
+def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 1500) -> Model:
     """Fit to a sample of about ``per_label`` documents of each label.
 
-    ``labelled`` has ``doc_id``, ``text`` and the 0/1 column ``label``.  Only the
+    ``labels`` has ``doc_id`` and the 0/1 column ``label``.  Only the
     indicator rows, of fixed size, reach the driver.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +132,7 @@ def train(labelled: DataFrame, label: str, per_label: int = 1500) -> Model:
                     [batch.column(1).slice(part.first, part.n), batch.column(2).slice(part.first, part.n),
                      pa.array([row.tobytes() for row in bits], pa.binary())], names=["id", "label", "bits"])
 
-    sample = labelled_sample(labelled.select("doc_id", "text", label), label, per_label)
-    found = sorted(sample.selectExpr("text", "doc_id", f"cast(`{label}` as int)")
+    found = sorted(labelled_texts(docs, labels, label, per_label).select("text", "doc_id", label)
                    .mapInArrow(run, "id long, label int, bits binary").collect(),
                    key=lambda r: (r["id"] is None, r["id"], r["label"], bytes(r["bits"])))
     rows = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in found), np.uint8)

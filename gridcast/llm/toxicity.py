@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.textbatch import LOWER, NOT_LETTER, Slice, byte_strings, owner, ranges, slices, words
-from gridcast.llm.training import fit_sigmoid, labelled_sample, sigmoid
+from gridcast.llm.training import fit_sigmoid, labelled_texts, sigmoid
 
 BLOCK = 128
 MAX_TEXTS = 2000
@@ -158,20 +158,19 @@ def telling_stems(sample: DataFrame, label: str, n_terms: int) -> list[str]:
     chosen: list[str] = []
     for row in best:
         alike = any(row["stem"].startswith(c) or c.startswith(row["stem"]) for c in chosen)
-        if not alike and row["gain"] >= best[0]["gain"] / 25:
+        if not alike:
             chosen.append(row["stem"])
     return chosen[:n_terms]
 
 
-def train(labelled: DataFrame, label: str, per_label: int = 2000, n_terms: int = 256,
+def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 2000, n_terms: int = 256,
           neighbours: int = 15) -> Model | None:
     """Fit to a sample of about ``per_label`` documents of each label.
 
-    ``labelled`` has ``doc_id``, ``text`` and the 0/1 column ``label``.  Returns
+    ``labels`` has ``doc_id`` and the 0/1 column ``label``.  Returns
     None if the sample lacks a label or no stem tells the labels apart.
     """
-    sample = labelled_sample(labelled.select("doc_id", "text", F.col(label).cast("int").alias(label)),
-                             label, per_label)
+    sample = labelled_texts(docs, labels, label, per_label)
     vocabulary = telling_stems(sample, label, n_terms)
     if not vocabulary:
         return None

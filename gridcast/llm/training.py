@@ -25,6 +25,15 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
             .where(place < F.col("rate")).drop("_label"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``doc_id``, ``text``, ``label`` (int) and ``rate`` of a bounded sample of labelled documents.
+
+    Only the labels are sampled and broadcast, so the texts aren't shuffled.
+    """
+    sample = labelled_sample(labels.select("doc_id", F.col(label).cast("int").alias(label)), label, per_label)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
 def fit_sigmoid(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, float]:
     """Slope and offset of a logistic curve from margins to P(label = 1), by Newton steps."""
     weights = np.ones(len(margins)) if weights is None else weights
