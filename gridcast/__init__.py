@@ -7,7 +7,7 @@ model features, one boosted-tree model per region and a dated forecast table.
 Layout:
 
 * ``sources``   - readers and writers: declared-schema table reads, readings
-  ingest with quarantine, station observation files, workbooks, JDBC.
+  ingest with quarantine, station observation files, JDBC.
 * ``functions`` - column expressions (time keys, rounding, name cleaning) and
   small numeric helpers (Savitzky-Golay coefficients).
 * ``operators`` - DataFrame-to-DataFrame building blocks (star join, hourly
@@ -15,8 +15,9 @@ Layout:
 * ``plans``     - end-to-end jobs built from the operators (training set,
   models, forecasts, reports).
 * ``streaming`` - Structured Streaming versions of the readings jobs.
-* ``jobs``      - one function per named job taking ``(spark, root)`` where
-  ``root`` is the folder holding the input Parquet tables.
+
+Jobs are functions of ``(spark, root)``, where ``root`` is the folder holding the
+input Parquet tables.
 """
 
 __all__ = ["config", "runtime"]

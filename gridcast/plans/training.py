@@ -15,7 +15,6 @@ The order of the training-set steps matters and is kept:
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,10 +122,6 @@ def holdout_split(spark: SparkSession, root: str, spec: ForecastSpec = DEFAULT_S
     return rows.select("region", "ts", "is_holdout")
 
 
-def holdout_count(n: int, fraction: float) -> int:
-    return math.ceil(n * fraction)
-
-
 # --------------------------------------------------------------------------
 # fill values
 # --------------------------------------------------------------------------
