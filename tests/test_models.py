@@ -12,6 +12,7 @@ import math
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from gridcast.config import FEATURES, ForecastSpec, SearchSpace
@@ -87,17 +88,42 @@ def test_medians_match_model_imputer(spark, small_root, trained):
                 assert math.isclose(surrogate[f], med[(region, f)], rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_refit_keeps_the_first_rounds(spark, small_root):
+def test_cut_model_equals_a_shorter_fit(spark, small_root, tmp_path):
     rows = m.split_training_rows(spark, small_root, SPEC)
     region = rows.select("region").first()[0]
-    data = rows.filter(F.col("region") == region)
-    train, hold = data.filter(~F.col("is_holdout")), data.filter(F.col("is_holdout"))
+    train = rows.filter((F.col("region") == region) & ~F.col("is_holdout"))
     settings = {"max_depth": 3, "subsample": 0.9, "feature_fraction": 0.9, "l2_penalty": 1.0}
-    long = m._pipeline(settings, 8, SPEC).fit(train)
-    short = m._pipeline(settings, 4, SPEC).fit(train)
-    a = m._holdout_losses(long, hold)[:4]
-    b = m._holdout_losses(short, hold)
-    assert all(math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a, b))
+    inputs = m.fit_inputs(train)
+    data = m.vectors(inputs, train)
+    cut = m.first_rounds(m.boosted_trees(settings, 8, SPEC).fit(data), 4)
+    short = m.boosted_trees(settings, 4, SPEC).fit(data)
+    assert cut.evaluateEachIteration(data, "squared") == short.evaluateEachIteration(data, "squared")
+    path = str(tmp_path / "cut")
+    PipelineModel([*inputs.stages, cut]).save(path)
+    want = [r.prediction for r in short.transform(data).select("prediction").collect()]
+    assert [r.prediction for r in cut.transform(data).select("prediction").collect()] == want
+    loaded = PipelineModel.load(path)
+    assert loaded.stages[-1].getNumTrees == 4
+    assert sorted(r.prediction for r in loaded.transform(train).select("prediction").collect()) == sorted(want)
+
+
+def test_each_tree_adds_a_tenth_of_the_residual(spark):
+    rows = [(Vectors.dense([float(x)]), y) for x, y in enumerate([0.0, 0.0, 4.0, 12.0])]
+    data = spark.createDataFrame(rows, ["features", "demand"]).coalesce(1)
+    settings = {"max_depth": 1, "subsample": 1.0, "feature_fraction": 1.0, "l2_penalty": 1.0}
+    model = m.boosted_trees(settings, 2, SPEC).fit(data)
+    # The first tree gives 4/3 for the first three rows and 12 for the last.  The mean
+    # residual is then -4/3 over the first two rows and 4/3 over the last two.
+    want = [4 / 3 - 0.4 / 3, 4 / 3 - 0.4 / 3, 4 / 3 + 0.4 / 3, 12 + 0.4 / 3]
+    assert [model.predict(x) for x, _ in rows] == pytest.approx(want)
+
+
+def test_feature_without_values_is_filled(spark):
+    row = {f: float(i) for i, f in enumerate(FEATURES)} | {"demand": 1.0}
+    data = spark.createDataFrame([row, row]).withColumn("humidity", F.lit(None).cast("double"))
+    got = m.vectors(m.fit_inputs(data), data).first().features
+    assert got[FEATURES.index("humidity")] == 0.0
+    assert got[FEATURES.index("hour")] == FEATURES.index("hour")
 
 
 def test_forecast_keys_and_whole_values(spark, small_root, trained, tmp_path):
