@@ -90,6 +90,16 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     return Runs(first, stop, place[first], value[first], doc[first])
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """The array's bytes, compressed, behind their number."""
+    return len(values.tobytes()).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _expand(squeezed: bytes, dtype: str) -> np.ndarray:
+    size = int.from_bytes(squeezed[:8], "little")
+    return np.frombuffer(pa.decompress(squeezed[8:], size, "zstd", asbytes=True) if size else b"", dtype)
+
+
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets = np.frombuffer(row["offsets"], np.int64)
     text = pa.decompress(row["text"], int(offsets[-1]), "zstd", asbytes=True) if offsets[-1] else b""
@@ -190,12 +200,10 @@ def _shard_row(shard: int, chunk: int, data: np.ndarray, ids: np.ndarray, runs:
     sizes = (runs.last - runs.first + SIZE)[example]
     text = data[ranges(runs.first[example], sizes)]
     late = np.column_stack([runs.first, runs.last + SIZE])[~own]
-    columns = [text.tobytes(), sizes.astype("<i4").tobytes(), runs.hash[example].tobytes(),
-               (runs.anchor - runs.first)[example].astype("<i4").tobytes(), least.tobytes(),
-               which[own].astype("<i4").tobytes(), runs.first[own].astype("<i4").tobytes(),
-               late.astype("<i4").tobytes()]
+    columns = [text, sizes.astype("<i4"), runs.hash[example], (runs.anchor - runs.first)[example].astype("<i4"),
+               least, which[own].astype("<i4"), runs.first[own].astype("<i4"), late.astype("<i4")]
     return pa.RecordBatch.from_arrays(
-        [pa.array([shard]), pa.array([chunk]), *[pa.array([c], pa.binary()) for c in columns]],
+        [pa.array([shard]), pa.array([chunk]), *[pa.array([_squeeze(c)], pa.binary()) for c in columns]],
         names=["shard", "chunk", "text", "sizes", "anchors", "places", "ids", "which", "starts", "cut"])
 
 
@@ -211,7 +219,7 @@ def _batches(texts: np.ndarray, anchor: np.ndarray, n_strings: np.ndarray) -> It
 def _repeated_ranges(found: pa.Table) -> pa.Table:
     """Byte ranges of each chunk of a shard that an earlier document has."""
     def joined(name: str, dtype: str) -> list[np.ndarray]:
-        return [np.frombuffer(x, dtype) for x in found[name].to_pylist()]
+        return [_expand(x, dtype) for x in found[name].to_pylist()]
 
     text = np.concatenate(joined("text", "u1"))
     per_chunk = joined("sizes", "<i4")
@@ -261,7 +269,7 @@ def _repeated_ranges(found: pa.Table) -> pa.Table:
         n = bounds[source + 1] - bounds[source]
         part, move = ranges(bounds[source], n), np.repeat(starts - begins[source], n)
         spans = np.column_stack([low[part] + move, high[part] + move])
-        out.append(np.concatenate([spans.astype("<i4").reshape(-1), cut]).tobytes())
+        out.append(_squeeze(np.concatenate([spans.astype("<i4").reshape(-1), cut])))
         first += len(own)
     return pa.table({"chunk": found["chunk"], "cut": pa.array(out, pa.binary())})
 
@@ -271,7 +279,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, offsets, data = _unpack(row)
         edge = np.zeros(len(data) + 1, dtype=np.int64)
         for part in row["cuts"] or []:
-            spans = np.frombuffer(part, "<i4").reshape(-1, 2)
+            spans = _expand(part, "<i4").reshape(-1, 2)
             np.add.at(edge, spans[:, 0], 1)
             np.add.at(edge, spans[:, 1], -1)
         gone = np.cumsum(edge)[:-1] > 0
