@@ -241,20 +241,27 @@ def _repeated_ranges(found: pa.Table) -> pa.Table:
     repeated = np.zeros(len(text) + 1, dtype=np.int8)  # +1 and -1 at the ends of repeated strings
     for some in _batches(several, anchor, sizes[example] - SIZE + 1):
         entry = example[some]
-        own = text[ranges(begins[entry], sizes[entry])]
-        n = sizes[entry] - SIZE + 1
-        inner, source = ranges(np.zeros(len(some), np.int64), n), np.repeat(np.arange(len(some)), n)
-        at = (np.cumsum(sizes[entry]) - sizes[entry])[source] + inner
-        classes = SuffixSorter(own, SIZE).classes(
-            at, anchor[some][source] * REACH + places[entry][source] - inner)
-        earliest = np.full(int(classes.max()) + 1, NO_ID)
-        np.minimum.at(earliest, classes, least[some][source])
-        late = (begins[entry][source] + inner)[earliest[classes] < least[some][source]]
-        np.add.at(repeated, late, 1)
-        np.add.at(repeated, late + SIZE, -1)
-    covered = np.cumsum(repeated, dtype=np.int8)[:-1] > 0  # at most SIZE at a byte
+        sorter = SuffixSorter(text[ranges(begins[entry], sizes[entry])], SIZE)
+        n, place, head = sizes[entry] - SIZE + 1, places[entry].astype(np.int64), np.cumsum(sizes[entry]) - sizes[entry]
+        # Strings are only equal with the anchor at the same place in them, so a frequent
+        # anchor's strings are settled for a few such places at a time.
+        step = max(1, REACH * SORT_STRINGS // max(int(n.sum()), SORT_STRINGS))
+        for low in range(0, REACH, step):
+            first = np.maximum(place - low - step + 1, 0)
+            count = np.maximum(np.minimum(place - low + 1, n) - first, 0)
+            inner, source = ranges(first, count), np.repeat(np.arange(len(some)), count)
+            if not len(source):
+                continue
+            classes = sorter.classes(head[source] + inner, anchor[some][source] * REACH + place[source] - inner)
+            earliest = np.full(int(classes.max()) + 1, NO_ID)
+            np.minimum.at(earliest, classes, least[some][source])
+            late = (begins[entry][source] + inner)[earliest[classes] < least[some][source]]
+            np.add.at(repeated, late, 1)
+            np.add.at(repeated, late + SIZE, -1)
     whole = ids > least[coded]
-    covered[ranges(begins[whole], sizes[whole])] = True
+    repeated[begins[whole]] += 1
+    repeated[begins[whole] + sizes[whole]] -= 1
+    covered = np.cumsum(repeated, dtype=np.int8)[:-1] > 0  # at most SIZE + 1 at a byte
     # Covered ranges of every string, then of every place where a chunk has it.
     head = np.zeros(len(text) + 1, dtype=bool)
     head[begins] = True
