@@ -81,6 +81,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
         place = (least & np.uint64((1 << (64 - HASH_BITS)) - 1)).astype(np.int64) + begin
         found.append((place, (least >> np.uint64(64 - HASH_BITS)).astype(np.int64)))
     place, value = (np.concatenate(x) for x in zip(*found))
+    # The least of many hashes is a small number: spread them again, or they share few shards.
+    value = (value.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
     doc = owner(offsets)
     inside = doc[:n] == doc[SIZE - 1:]
     new = np.ones(n, dtype=bool)
@@ -180,8 +182,9 @@ def _surroundings(shards: int):
             shard = np.searchsorted(_bounds(shards), runs.hash, "right") - 1
             order = np.argsort(shard, kind="stable")
             runs, shard = Runs(*[x[order] for x in runs]), shard[order]
-            for s in np.unique(shard):
-                yield _shard_row(int(s), row["chunk"], data, ids, Runs(*[x[shard == s] for x in runs]))
+            heads = np.flatnonzero(np.diff(shard, prepend=-1))
+            for a, b in zip(heads, np.append(heads[1:], len(shard))):
+                yield _shard_row(int(shard[a]), row["chunk"], data, ids, Runs(*[x[a:b] for x in runs]))
     return run
 
 
