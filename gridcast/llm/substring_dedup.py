@@ -19,6 +19,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import hashlib
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -33,12 +35,12 @@ SIZE = 50
 ANCHOR = 20
 REACH = SIZE - ANCHOR + 1  # anchor places within a string
 CHUNK_BYTES = 4 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 SORT_STRINGS = 1 << 18  # sorted at a time
 HASH_BITS = 40
 NO_ID = np.iinfo(np.int64).max
 
-CHUNKS = "chunk long, ids binary, offsets binary, text binary"
+CHUNKS = "part long, chunk long, ids binary, offsets binary, text binary"
 
 
 class Runs(NamedTuple):
@@ -109,12 +111,12 @@ def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+    task, number = TaskContext.get().partitionId(), 0
     for batch in batches:
         ids = batch.column(0).fill_null(int(NO_ID)).to_numpy()
         for part in slices(batch.column(1), CHUNK_BYTES):
             yield pa.RecordBatch.from_pydict({
-                "chunk": [number], "ids": [ids[part.first:part.first + part.n].tobytes()],
+                "part": [task], "chunk": [(task << 32) + number], "ids": [ids[part.first:part.first + part.n].tobytes()],
                 "offsets": [part.offsets.astype(np.int64).tobytes()],
                 "text": [pa.compress(part.data.tobytes(), "zstd", asbytes=True)]})
             number += 1
@@ -175,7 +177,7 @@ def _surroundings(shards: int):
             values = np.unique(runs.hash)
             cut = _shard_parts(values, shards)
             shared = np.zeros(len(values), dtype=bool)
-            for part in row["parts"]:
+            for part in row["lists"]:
                 a, b = cut[part["shard"]], cut[part["shard"] + 1]
                 shared[a:b] = np.unpackbits(np.frombuffer(part["shared"], np.uint8))[:b - a]
             runs = Runs(*[x[shared[np.searchsorted(values, runs.hash)]] for x in runs])
@@ -288,8 +290,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (r for batch in batches for r in batch.to_pylist()):
         ids, offsets, data = _unpack(row)
         edge = np.zeros(len(data) + 1, dtype=np.int64)
-        for part in row["cuts"] or []:
-            spans = _expand(part, "<i4").reshape(-1, 2)
+        for part in row["lists"] or []:
+            spans = _expand(part["cut"], "<i4").reshape(-1, 2)
             np.add.at(edge, spans[:, 0], 1)
             np.add.at(edge, spans[:, 1], -1)
         gone = np.cumsum(edge)[:-1] > 0
@@ -316,18 +318,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts.  A null text is empty.  A null id comes after all others, and rows with
     equal ids don't count as earlier than each other.
     """
-    spark = docs.sparkSession
-    folder = fresh_path(spark, "text-chunks")
-    (docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
-     .mapInArrow(_pack_chunks, CHUNKS).write.option("compression", "none").parquet(folder))
-    chunks = spark.read.schema(CHUNKS).parquet(folder)
-    size = spark.read.parquet(folder).agg(F.count("*")).first()[0] * CHUNK_BYTES
-    shards = max(1, -(-size // SHARD_BYTES))
+    chunks = _stored_chunks(docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text")))
+    shards = max(1, -(-chunks.count() * CHUNK_BYTES // SHARD_BYTES))
     shared = (chunks.mapInArrow(_anchor_lists(shards), "shard long, chunk long, anchors binary, twice binary")
-              .groupBy("shard").applyInArrow(_shared_anchors, "chunk long, shard long, shared binary")
-              .groupBy("chunk").agg(F.collect_list(F.struct("shard", "shared")).alias("parts")))
-    cuts = (chunks.join(shared, "chunk").mapInArrow(_surroundings(shards), SURROUNDINGS)
-            .groupBy("shard").applyInArrow(_repeated_ranges, "chunk long, cut binary")
-            .groupBy("chunk").agg(F.collect_list("cut").alias("cuts")))
-    return chunks.join(cuts, "chunk", "left").mapInArrow(
+              .groupBy("shard").applyInArrow(_shared_anchors, "chunk long, shard long, shared binary"))
+    cuts = (_with_lists(chunks, shared, "inner").mapInArrow(_surroundings(shards), SURROUNDINGS)
+            .groupBy("shard").applyInArrow(_repeated_ranges, "chunk long, cut binary"))
+    return _with_lists(chunks, cuts, "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+
+
+def _stored_chunks(texts: DataFrame) -> DataFrame:
+    """The packed texts, stored in buckets of whole parts so that joins by part leave them in place."""
+    spark = texts.sparkSession
+    name = f"text_chunks_{uuid.uuid4().hex}"
+    (texts.mapInArrow(_pack_chunks, CHUNKS).write.format("parquet").option("compression", "none")
+     .option("path", fresh_path(spark, "text-chunks"))
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "part").saveAsTable(name))
+    chunks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes: the files lie at a path of their own
+    return chunks
+
+
+def _with_lists(chunks: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Every chunk with its rows of ``found`` as ``lists``; only those are shuffled."""
+    lists = (found.groupBy(F.shiftright("chunk", 32).alias("part"))
+             .agg(F.collect_list(F.struct(*found.columns)).alias("lists")))
+    own = F.filter("lists", lambda x: x["chunk"] == F.col("chunk"))
+    return chunks.join(lists.hint("shuffle_hash"), "part", how).withColumn("lists", own)
