@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.suffix_sort import SuffixSorter
-from gridcast.llm.textbatch import Slice, byte_strings, owner, packed_strings, ranges, slices
+from gridcast.llm.textbatch import byte_strings, owner, packed_strings, ranges, slices
 from gridcast.runtime import fresh_path
 
 SIZE = 50
@@ -59,8 +59,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     if n <= 0:
         return Runs(*[np.zeros(0, np.int64)] * 5)
     found = []
-    for begin in range(0, n, 1 << 19):  # positions in memory at a time
-        end = min(begin + (1 << 19), n)
+    for begin in range(0, n, 1 << 16):  # positions in memory at a time
+        end = min(begin + (1 << 16), n)
         part = data[begin:end + SIZE - 1].astype(np.uint64)
         with np.errstate(over="ignore"):
             # Hash of the 20 bytes from each position, doubling the length.
@@ -94,6 +94,14 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     return Runs(first, stop, place[first], value[first], doc[first])
 
 
+def _by_anchor(runs: Runs) -> tuple[Runs, np.ndarray, np.ndarray]:
+    """The runs in order of their anchors' hashes, the different hashes, and each run's number among them."""
+    order = np.argsort(runs.hash, kind="stable")
+    runs = Runs(*[x[order] for x in runs])
+    new = np.diff(runs.hash, prepend=-1) != 0
+    return runs, runs.hash[new], np.cumsum(new) - 1
+
+
 def _squeeze(values: np.ndarray) -> bytes:
     """The array's bytes, compressed, behind their number."""
     return len(values.tobytes()).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
@@ -132,8 +140,7 @@ def _anchor_lists(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             ids, offsets, data = _unpack(row)
-            runs = anchor_runs(data, offsets)
-            values, which = np.unique(runs.hash, return_inverse=True)
+            runs, values, which = _by_anchor(anchor_runs(data, offsets))
             least, most = np.full(len(values), len(ids)), np.full(len(values), -1)
             np.minimum.at(least, which, runs.doc)
             np.maximum.at(most, which, runs.doc)
@@ -173,27 +180,20 @@ def _surroundings(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             ids, offsets, data = _unpack(row)
-            runs = anchor_runs(data, offsets)
-            values = np.unique(runs.hash)
+            runs, values, which = _by_anchor(anchor_runs(data, offsets))
             cut = _shard_parts(values, shards)
             shared = np.zeros(len(values), dtype=bool)
             for part in row["lists"]:
                 a, b = cut[part["shard"]], cut[part["shard"] + 1]
                 shared[a:b] = np.unpackbits(np.frombuffer(part["shared"], np.uint8))[:b - a]
-            runs = Runs(*[x[shared[np.searchsorted(values, runs.hash)]] for x in runs])
-            shard = np.searchsorted(_bounds(shards), runs.hash, "right") - 1
-            order = np.argsort(shard, kind="stable")
-            runs, shard = Runs(*[x[order] for x in runs]), shard[order]
-            heads = np.flatnonzero(np.diff(shard, prepend=-1))
-            for a, b in zip(heads, np.append(heads[1:], len(shard))):
-                yield _shard_row(int(shard[a]), row["chunk"], data, ids, Runs(*[x[a:b] for x in runs]))
+            runs = Runs(*[x[shared[which]] for x in runs])
+            cut = _shard_parts(runs.hash, shards)
+            for shard in np.flatnonzero(np.diff(cut)):
+                own = slice(cut[shard], cut[shard + 1])
+                yield _shard_row(int(shard), row["chunk"], data, ids, Runs(*[x[own] for x in runs]))
     return run
 
 
-def _bounds(shards: int) -> np.ndarray:
-    return -(-(np.arange(shards + 1) << HASH_BITS) // shards)
-
-
 def _shard_row(shard: int, chunk: int, data: np.ndarray, ids: np.ndarray, runs: Runs) -> pa.RecordBatch:
     coded = byte_strings(data, runs.first, runs.last + SIZE).dictionary_encode()
     which, n = coded.indices.to_numpy(), len(coded.dictionary)

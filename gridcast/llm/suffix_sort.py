@@ -17,26 +17,38 @@ class SuffixSorter:
 
     def __init__(self, data: np.ndarray, depth: int, seed: int = 0):
         random = np.random.default_rng(seed)
-        base = random.integers(1 << 62, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        base = int(random.integers(1 << 62)) * 2 + 1
         code = random.integers(1 << 63, size=256, dtype=np.uint64)
         self.data, self.depth = data, depth
+        self.power = self._powers(base, depth + 1)
         with np.errstate(over="ignore"):
-            self.power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), base)]), dtype=np.uint64)
+            # Each prefix's hash, with its last byte at power zero.
             self.prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-            np.cumsum(code[data] * self.power[:-1], out=self.prefix[1:])
+            np.cumsum(code[data] * self._powers(base, len(data)), out=self.prefix[1:])
+            self.prefix *= self._powers(pow(base, -1, 1 << 64), len(data) + 1)
+
+    @staticmethod
+    def _powers(base: int, n: int) -> np.ndarray:
+        factors = np.full(n, base, dtype=np.uint64)
+        factors[:1] = 1
+        return np.cumprod(factors, dtype=np.uint64)
+
+    def _same(self, a: np.ndarray, b: np.ndarray, size) -> np.ndarray:
+        """Whether ``size`` bytes from ``a`` and ``b`` have equal hashes."""
+        return (self.prefix[a + size] - self.prefix[b + size]) * self.power[size] == self.prefix[a] - self.prefix[b]
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of positions ``a`` and ``b``, up to ``depth``."""
-        size = np.zeros(len(a), dtype=np.int64)
+        size = np.full(len(a), self.depth, dtype=np.int64)
+        differ = np.flatnonzero(~self._same(a, b, self.depth))
+        a, b, found = a[differ], b[differ], np.zeros(len(differ), dtype=np.int64)
         step = 1 << (self.depth.bit_length() - 1)
         while step:
-            x, y = a + size, b + size
-            fits = size + step <= self.depth
-            to = np.where(fits, step, 0)
-            same = ((self.prefix[x + to] - self.prefix[x]) * self.power[y]
-                    == (self.prefix[y + to] - self.prefix[y]) * self.power[x])
-            size += np.where(same & fits, step, 0)
+            fits = found + step <= self.depth
+            same = self._same(a + found, b + found, np.where(fits, step, 0))
+            found += np.where(same & fits, step, 0)
             step >>= 1
+        size[differ] = found
         return size
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
