@@ -1,113 +1,173 @@
 """Toxicity of a text by its nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the word stems that tell the labels
-apart in the sample.  The nearest examples by cosine come from an inverted index whose
-postings lie in blocks of examples, with the largest weight of each term in each
-block.  Those maxima bound every score in a block, so blocks that cannot hold
-one of the nearest are skipped and the result is still exact.  The neighbours
-vote with their similarities; a logistic curve, fitted to the examples' votes on
-each other, turns votes into probabilities.
+Texts and examples are TF-IDF vectors over all their words, hashed to a fixed number
+of terms, with document frequencies counted over all documents.  A term weighs more
+the better it tells the labels apart in the sample, but every term counts, so a copy
+of an example is near to it whatever its words are.
+
+The nearest examples by cosine come from an inverted index whose examples lie in
+blocks, with the largest weight of each common term in each block.  Those maxima bound
+every score in a block, so blocks that cannot hold one of the nearest are skipped and
+the result is still exact.  The neighbours vote with their closeness; a logistic
+curve, fitted to the examples' votes on each other, turns votes into probabilities.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.textbatch import LOWER, NOT_LETTER, Slice, byte_strings, owner, ranges, slices, words
+from gridcast.llm.fingerprints import xxh64
+from gridcast.llm.textbatch import LOWER, NOT_LETTER, Slice, owner, ranges, slices, words
 from gridcast.llm.training import fit_sigmoid, labelled_texts, sigmoid
 
-BLOCK = 128
-MAX_TEXTS = 2000
-# Log-likelihood a stem must gain from the labels: beyond chance among a million stems.
-MIN_GAIN = 15.0
+BLOCK = 512
+COMMON = 1 / 32  # share of the examples from which a term is kept as a full column
+MAX_TEXTS = 500  # rows of scores in memory at a time
+TERM_BITS = 20
+TERMS = 1 << TERM_BITS
+
+
+class Rows(NamedTuple):
+    """Sparse rows: row i has the terms and values ``first[i]:first[i + 1]``."""
+
+    first: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+
+    @property
+    def n(self) -> int:
+        return len(self.first) - 1
+
+    def cut(self, start: int, end: int) -> Rows:
+        part = self.first[start:end + 1]
+        return Rows(part - part[0], self.term[part[0]:part[-1]], self.value[part[0]:part[-1]])
+
+
+def sparse(rows: np.ndarray | Rows) -> Rows:
+    """Rows without their zeros."""
+    if isinstance(rows, Rows):
+        return rows
+    row, term = np.nonzero(rows)
+    return Rows(np.searchsorted(row, np.arange(len(rows) + 1)), term, rows[row, term])
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours by cosine among sparse unit vectors."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.n, n_terms = vectors.shape
-        self.blocks = max(1, -(-self.n // BLOCK))
-        example, term = np.nonzero(vectors)
-        order = np.lexsort((example, term, example // BLOCK))
-        self.example = example[order] % BLOCK
-        self.weight = vectors[example, term][order]
-        slot = (example // BLOCK * n_terms + term)[order]
-        self.first = np.searchsorted(slot, np.arange(self.blocks * n_terms + 1))
-        self.most = np.zeros((self.blocks, n_terms))
-        np.maximum.at(self.most, (example // BLOCK, term), vectors[example, term])
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exact nearest neighbours by cosine among sparse unit vectors.
+
+    Terms that many examples have are kept as full columns, the others as postings.
+    """
+
+    def __init__(self, vectors: np.ndarray | Rows):
+        vectors = sparse(vectors)
+        self.blocks = max(1, -(-vectors.n // BLOCK))
+        self.width = self.blocks * BLOCK
+        n_terms = int(vectors.term.max(initial=0)) + 1
+        example, sizes = owner(vectors.first), np.bincount(vectors.term, minlength=n_terms)
+        common = np.flatnonzero(sizes > vectors.n * COMMON)
+        self.column = np.full(n_terms, -1, dtype=np.int32)
+        self.column[common] = np.arange(len(common))
+        at = self.column[vectors.term]
+        full = at >= 0
+        self.full = np.zeros((len(common), self.width), dtype=np.float32)
+        self.full[at[full], example[full]] = vectors.value[full]
+        self.most = self.full.reshape(len(common), self.blocks, BLOCK).max(axis=2)
+        order = np.flatnonzero(~full)[np.argsort(vectors.term[~full], kind="stable")]
+        self.example, self.weight = example[order].astype(np.int32), vectors.value[order]
+        self.first = np.searchsorted(vectors.term[order], np.arange(n_terms + 1)).astype(np.int32)
+
+    def nearest(self, queries: np.ndarray | Rows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and numbers of the ``k`` nearest examples of each query, best
         first; places that no example with a positive similarity takes hold 0 and -1."""
-        n, n_terms = queries.shape
-        bound = queries @ self.most.T
-        order = np.argsort(-bound, axis=1, kind="stable")
+        queries = sparse(queries)
+        n, known = queries.n, queries.term < len(self.column)
+        query, term, value = owner(queries.first)[known], queries.term[known], queries.value[known]
+        column = self.column[term]
+        common = column >= 0
+        shared = np.zeros((n, len(self.full)), dtype=np.float32)
+        shared[query[common], column[common]] = value[common]
+        query, term, value = query[~common], term[~common], value[~common]
+        sizes = self.first[term + 1] - self.first[term]
+        at = ranges(self.first[term], sizes)
+        rare = np.bincount(np.repeat(query, sizes) * self.width + self.example[at],
+                           np.repeat(value, sizes) * self.weight[at], n * self.width).reshape(n, self.blocks, BLOCK)
+        bound = (rare.max(axis=2) + shared @ self.most) * (1 + 1e-5)  # room for rounding
         score, which = np.zeros((n, k)), np.full((n, k), -1)
-        for turn in range(self.blocks):
-            block = order[:, turn]
-            open_ = np.flatnonzero(bound[np.arange(n), block] > score[:, -1])
+        for block in np.argsort(-bound.sum(axis=0), kind="stable"):
+            open_ = np.flatnonzero(bound[:, block] > score[:, -1])
             if not len(open_):
-                break
-            query, term = np.nonzero(queries[open_])
-            slot = block[open_][query] * n_terms + term
-            sizes = self.first[slot + 1] - self.first[slot]
-            at = ranges(self.first[slot], sizes)
-            found = np.bincount(
-                np.repeat(query, sizes) * BLOCK + self.example[at],
-                np.repeat(queries[open_][query, term], sizes) * self.weight[at],
-                len(open_) * BLOCK).reshape(-1, BLOCK)
+                continue
+            names = np.arange(block * BLOCK, (block + 1) * BLOCK)
+            found = rare[open_, block] + shared[open_] @ self.full[:, names[0]:names[-1] + 1]
             both = np.hstack([score[open_], found])
-            names = np.hstack([which[open_], block[open_][:, None] * BLOCK + np.arange(BLOCK)])
-            best = np.argsort(-both, axis=1, kind="stable")[:, :k]
+            names = np.hstack([which[open_], np.broadcast_to(names, found.shape)])
+            best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(both, best, axis=1), axis=1), axis=1)
             score[open_] = np.take_along_axis(both, best, axis=1)
             which[open_] = np.where(score[open_] > 0, np.take_along_axis(names, best, axis=1), -1)
         return score, which
 
 
+def label_evidence(counts: Rows, labels: np.ndarray) -> np.ndarray:
+    """How much the presence of each term depends on the 0/1 labels, as a likelihood ratio."""
+    label = labels[owner(counts.first)]
+    ones, zeros = (np.bincount(counts.term[label == k], minlength=TERMS).astype(np.float64) for k in (1, 0))
+    n_ones, n_zeros = float((labels == 1).sum()), float((labels == 0).sum())
+    share = (ones + zeros) / (n_ones + n_zeros)
+
+    def gain(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1e-12) / np.maximum(expected, 1e-12))
+
+    return np.maximum(0, 2 * (gain(ones, n_ones * share) + gain(n_ones - ones, n_ones * (1 - share))
+                              + gain(zeros, n_zeros * share) + gain(n_zeros - zeros, n_zeros * (1 - share))))
+
+
 class Model:
-    """Vocabulary, index of the examples and calibration of their votes."""
+    """Term weights, index of the examples and calibration of their votes."""
 
-    def __init__(self, vocabulary: list[str], counts: np.ndarray, labels: np.ndarray,
+    def __init__(self, counts: Rows, frequency: np.ndarray, n_docs: int, labels: np.ndarray,
                  rates: np.ndarray, ids: np.ndarray, neighbours: int):
-        self.vocabulary = pa.array([w.encode() for w in vocabulary], pa.large_binary())
-        self.idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+        idf = np.log((1 + n_docs) / (1 + frequency)) + 1
+        self.weight = (idf * np.sqrt(1 + label_evidence(counts, labels))).astype(np.float32)
         vectors = self.vectors(counts)
-        self.labels, self.shares, self.ids, self.k = labels, 1 / rates, ids, neighbours
+        self.labels, self.ids, self.k = labels, ids, neighbours
         self.index = BlockMaxIndex(vectors)
-        # The share of ones among examples without a known stem stands for such texts.
-        bare = vectors.sum(axis=1) == 0
-        self.bare = (self.shares[bare & (labels == 1)].sum() + 1) / (self.shares[bare].sum() + 2)
-        score, which = self.index.nearest(vectors, neighbours + 1)
-        own = which == np.arange(len(vectors))[:, None]
+        shares = 1 / rates
+        # The share of ones among examples without a word stands for texts without neighbours.
+        bare = np.diff(counts.first) == 0
+        self.bare = (shares[bare & (labels == 1)].sum() + 1) / (shares[bare].sum() + 2)
+        found = [self.index.nearest(vectors.cut(i, min(i + MAX_TEXTS, vectors.n)), neighbours + 1)
+                 for i in range(0, vectors.n, MAX_TEXTS)]
+        score, which = (np.concatenate(part) for part in zip(*found))
+        own = which == np.arange(vectors.n)[:, None]
         own[:, -1] |= ~own.any(axis=1)  # without the example itself
-        own = own.cumsum(axis=1).cumsum(axis=1) == 1
         rest = ~own
-        score = score[rest].reshape(len(vectors), neighbours)
-        which = which[rest].reshape(len(vectors), neighbours)
+        score = score[rest].reshape(vectors.n, neighbours)
+        which = which[rest].reshape(vectors.n, neighbours)
         known = score[:, 0] > 0
-        self.curve = fit_sigmoid(self.votes(score, which)[known], labels[known], self.shares[known])
+        self.curve = fit_sigmoid(self.votes(score, which)[known], labels[known], shares[known])
 
-    def vectors(self, counts: np.ndarray) -> np.ndarray:
+    def vectors(self, counts: Rows) -> Rows:
         """Unit TF-IDF vectors of term counts."""
-        weight = np.log1p(counts) * self.idf
-        return weight / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-12)
+        weight = np.log1p(counts.value) * self.weight[counts.term]
+        row = owner(counts.first)
+        size = np.sqrt(np.bincount(row, weight ** 2, counts.n))
+        return Rows(counts.first, counts.term, weight / size[row])
 
     def votes(self, score: np.ndarray, which: np.ndarray) -> np.ndarray:
-        """Log-odds of label 1 among neighbours weighted by closeness and by the number
-        of documents that each example stands for."""
-        weight = np.where(which >= 0, score * self.shares[which], 0)
-        ones = (weight * self.labels[which]).sum(axis=1)
-        return np.log((ones + 0.1) / (weight.sum(axis=1) - ones + 0.1))
-
-    def score(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-odds of label 1 among neighbours weighted by closeness, which grows so
+        fast near 1 that a near copy outweighs many texts that share some words."""
+        close = np.clip(score, 0, 1)
+        weight = np.where(which >= 0, (close / (1.02 - close)) ** 2, 0)
+        ones, total = (weight * self.labels[which]).sum(axis=1), weight.sum(axis=1) + 1e-9
+        return np.log((ones + 0.01 * total) / (total - ones + 0.01 * total))
+
+    def score(self, counts: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability, neighbours' similarities and neighbours of each count row."""
         score, which = self.index.nearest(self.vectors(counts), self.k)
         slope, offset = self.curve
@@ -115,81 +175,60 @@ class Model:
         return np.where(score[:, 0] > 0, chance, self.bare), score, which
 
 
-def term_counts(part: Slice, vocabulary: pa.Array) -> np.ndarray:
-    """How many words of each text begin with each stem (words are runs of letters)."""
+def term_counts(part: Slice) -> Rows:
+    """How often each text has each hashed word (words are runs of letters)."""
     of = words(part, NOT_LETTER)
-    low, doc, n_terms = LOWER[part.data], owner(of.first), len(vocabulary)
-    counts = np.zeros(part.n * n_terms, dtype=np.int64)
-    for size in sorted(set(pc.binary_length(vocabulary).to_pylist())):
-        long = np.flatnonzero(of.ends - of.starts >= size)
-        terms = pc.index_in(byte_strings(low, of.starts[long], of.starts[long] + size), vocabulary)
-        known = terms.is_valid().to_numpy(zero_copy_only=False)
-        at = doc[long[known]] * n_terms + terms.drop_null().to_numpy()
-        counts += np.bincount(at, minlength=len(counts))
-    return counts.reshape(part.n, n_terms)
-
-
-def telling_stems(sample: DataFrame, label: str, n_terms: int) -> list[str]:
-    """The word stems whose presence depends most on the 0/1 label, by likelihood ratio.
-
-    A stem is the first 4 to 8 letters of a word.  Of stems that begin alike, the
-    one that tells most stays.
-    """
-    sizes = {r[0]: r[1] for r in sample.groupBy(label).count().collect()}
-    if set(sizes) != {0, 1}:
-        return []
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    found = F.array_distinct(F.split(F.regexp_replace(lower, r"[^a-z\x{80}-\x{10FFFF}]+", " "), " "))
-    stems = F.array_distinct(F.flatten(F.transform(
-        F.filter(found, lambda w: F.length(w) >= 4),
-        lambda w: F.transform(F.sequence(F.lit(4), F.least(F.length(w), F.lit(8))),
-                              lambda n: F.substring(w, F.lit(1), n)))))
-    counts = (sample.select(label, F.explode(stems).alias("stem")).groupBy("stem")
-              .agg(F.sum(label).alias("a"), F.sum(1 - F.col(label)).alias("b")).where("a + b >= 4"))
-    share = (F.col("a") + F.col("b")) / F.lit(float(sizes[0] + sizes[1]))
-
-    def gain(n, size):
-        return (n * F.log((n + 1e-9) / (size * share))
-                + (size - n) * F.log((size - n + 1e-9) / (size * (1 - share) + 1e-9)))
-
-    ratio = gain(F.col("a"), F.lit(float(sizes[1]))) + gain(F.col("b"), F.lit(float(sizes[0])))
-    best = (counts.withColumn("gain", ratio).where(F.col("gain") > MIN_GAIN)
-            .orderBy(F.desc("gain"), F.length("stem").desc(), "stem").limit(20 * n_terms).collect())
-    chosen: list[str] = []
-    for row in best:
-        alike = any(row["stem"].startswith(c) or c.startswith(row["stem"]) for c in chosen)
-        if not alike:
-            chosen.append(row["stem"])
-    return chosen[:n_terms]
-
-
-def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 2000, n_terms: int = 256,
+    term = xxh64(LOWER[part.data], of.starts, of.ends - of.starts) >> np.uint64(64 - TERM_BITS)
+    found, count = np.unique(owner(of.first) << TERM_BITS | term.astype(np.int64), return_counts=True)
+    return Rows(np.searchsorted(found, np.arange(part.n + 1) << TERM_BITS), found & (TERMS - 1), count)
+
+
+def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Number of documents with each term, and of all documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(TERMS + 1, dtype=np.int64)  # the last one counts documents
+        for batch in batches:
+            total[TERMS] += batch.num_rows
+            for part in slices(batch.column(0)):
+                np.add.at(total, term_counts(part).term, 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])],
+                                         names=["term", "n"])
+
+    found = (docs.select("text").mapInArrow(run, "term int, n long")
+             .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    total = np.zeros(TERMS + 1, dtype=np.int64)
+    total[found["term"].to_numpy()] = found["n"].to_numpy()
+    return total[:TERMS], int(total[TERMS])
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 2000,
           neighbours: int = 15) -> Model | None:
     """Fit to a sample of about ``per_label`` documents of each label.
 
     ``labels`` has ``doc_id`` and the 0/1 column ``label``.  Returns
-    None if the sample lacks a label or no stem tells the labels apart.
+    None if the sample lacks a label.
     """
-    sample = labelled_texts(docs, labels, label, per_label)
-    vocabulary = telling_stems(sample, label, n_terms)
-    if not vocabulary:
-        return None
-    terms = pa.array([w.encode() for w in vocabulary], pa.large_binary())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0), max_texts=MAX_TEXTS):
-                counts = np.minimum(term_counts(part, terms), 65535).astype("<u2")
+                counts = term_counts(part)
+                rows = [counts.cut(i, i + 1) for i in range(part.n)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k).slice(part.first, part.n) for k in (1, 2, 3)]
-                    + [pa.array([row.tobytes() for row in counts], pa.binary())],
-                    names=["id", "label", "rate", "counts"])
-
-    rows = sorted(sample.select("text", "doc_id", label, "rate")
-                  .mapInArrow(run, "id long, label int, rate double, counts binary").collect(),
-                  key=lambda r: (r["id"] is None, r["id"], r["label"]))
-    counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in rows), "<u2").reshape(len(rows), -1)
-    return Model(vocabulary, counts, np.array([r["label"] for r in rows]),
+                    + [pa.array([row.term.astype("<i4").tobytes() for row in rows], pa.binary()),
+                       pa.array([row.value.astype("<i4").tobytes() for row in rows], pa.binary())],
+                    names=["id", "label", "rate", "terms", "counts"])
+
+    rows = sorted(labelled_texts(docs, labels, label, per_label).select("text", "doc_id", label, "rate")
+                  .mapInArrow(run, "id long, label int, rate double, terms binary, counts binary").collect(),
+                  key=lambda r: (r["id"] is None, r["id"], r["label"], bytes(r["terms"])))
+    if {r["label"] for r in rows} != {0, 1}:
+        return None
+    term, count = (np.frombuffer(b"".join(bytes(r[name]) for r in rows), "<i4").astype(np.int64)
+                   for name in ("terms", "counts"))
+    first = np.concatenate([[0], np.cumsum([len(r["terms"]) // 4 for r in rows])])
+    return Model(Rows(first, term, count), *document_frequencies(docs), np.array([r["label"] for r in rows]),
                  np.array([r["rate"] for r in rows]),
                  np.array([-1 if r["id"] is None else r["id"] for r in rows]), neighbours)
 
@@ -199,8 +238,8 @@ def score(docs: DataFrame, model: Model | None, evidence: int = 3, id_col: str =
     """``doc_id``, ``score`` (probability of label 1) and ``evidence`` of every whole text.
 
     The evidence lists the nearest examples' ids, labels and similarities.  A text
-    without a known stem, null and empty ones too, gets the share of label 1
-    among such examples and no evidence.  Without a model, the score is 0.
+    that shares no word with an example, null and empty ones too, gets the share of
+    label 1 among examples without words and no evidence.  Without a model, the score is 0.
     """
     kind = "array<struct<doc_id: bigint, label: int, similarity: double>>"
     if model is None:
@@ -212,7 +251,7 @@ def score(docs: DataFrame, model: Model | None, evidence: int = 3, id_col: str =
         model = shared.value
         for batch in batches:
             for part in slices(batch.column(1), max_texts=MAX_TEXTS):
-                chance, score, which = model.score(term_counts(part, model.vocabulary))
+                chance, score, which = model.score(term_counts(part))
                 which = which[:, :evidence]
                 real = which >= 0
                 near = pa.StructArray.from_arrays(
