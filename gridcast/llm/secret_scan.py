@@ -7,9 +7,10 @@ ask whether a random string in it would look so: chi-squared uniformity of the
 symbols, runs above and below the middle of the alphabet, and serial correlation.
 
 Random strings have evenly spread p-values, while identifiers and prose pile up
-near zero.  For every encoding and length class, the p-values above one half
-tell how many candidates are random, and the lowest threshold is taken at which
-at most 5 % of the accepted strings aren't.
+near zero, the more so the longer they are.  A fixed limit by length therefore finds
+a random string whether it is alone or copied many times.  Where an encoding and length
+class has many distinct strings, those with p-values above one half tell how many are
+random.  If clearly more than 5 % of the accepted ones aren't, the limit of the class rises.
 
 Everything runs as DataFrame expressions.  Positions count code points.
 """
@@ -20,7 +21,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -145,22 +146,31 @@ def randomness(text: Column) -> Column:
                                        lambda of: _let(moments(of), verdict)))
 
 
+def least_p(length_class: Column) -> Column:
+    """Least accepted p-value of a length class with nothing learned about it."""
+    return F.greatest(F.lit(0.001), 0.16 / F.pow(F.lit(2.0), length_class))
+
+
 def thresholds(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Least accepted p-value by encoding and length class, learned from all texts.
+    """Raised limits by encoding and length class, learned from the distinct strings of all texts.
 
-    The result has at most 3 encodings x 31 length classes.
+    The result has at most 3 encodings x 31 length classes.  No limit is above one half.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = (docs.select(F.explode(_candidates(text)).alias("c"))
-             .select(randomness(F.col("c.text")).alias("r")).select("r.*")
-             .groupBy("symbols", "length_class", F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).alias("bin"))
-             .count())
-    by_class = Window.partitionBy("symbols", "length_class")
-    accepted = F.sum("count").over(by_class.orderBy(F.desc("bin")))
-    random = 2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("count")).otherwise(0)).over(by_class)
-    false_share = 1 - random * (1 - F.col("bin") / BINS) / accepted
-    return (found.withColumn("false_share", false_share).where(F.col("false_share") <= MAX_FALSE_SHARE)
-            .groupBy("symbols", "length_class").agg((F.min("bin") / BINS).alias("least")))
+    limits = [least_p(F.col("length_class")), *[F.lit(b / BINS) for b in range(1, BINS // 2 + 1)]]
+    found = (docs.select(F.explode(_candidates(text)).alias("c")).select("c.text").distinct()
+             .select(F.inline(F.array(randomness(F.col("text")))))  # computed once for all counts
+             .groupBy("symbols", "length_class")
+             .agg(*[F.count_if(F.col("p") >= limit).alias(f"n{i}") for i, limit in enumerate(limits)]))
+    random = 2 * F.col(f"n{len(limits) - 1}")
+
+    def fits(i: int) -> Column:
+        """Whether the strings that aren't random are few, or no more than chance explains."""
+        n = F.col(f"n{i}")
+        return n - random * (1 - limits[i]) <= MAX_FALSE_SHARE * n + 2 * F.sqrt(n)
+
+    raised = F.coalesce(*[F.when(fits(i), F.greatest(limits[0], limit)) for i, limit in enumerate(limits)])
+    return found.where(~fits(0)).select("symbols", "length_class", raised.alias("least"))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -179,9 +189,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def is_random(c: Column) -> Column:
         end = c["start"] + F.length(c["text"])
         apart = ~F.exists("base_spans", lambda s: (s["start"] < end) & (s["end"] > c["start"]))
-        r = randomness(c["text"])
-        least = F.try_element_at("_least", r["symbols"] * 100 + r["length_class"])
-        return apart & F.coalesce(r["p"] >= least, F.lit(False))
+
+        def passes(r: Column) -> Column:
+            learned = F.try_element_at("_least", r["symbols"] * 100 + r["length_class"])
+            return r["p"] >= F.coalesce(learned, least_p(r["length_class"]))
+
+        return apart & _let(randomness(c["text"]), passes)
 
     added = F.transform(F.filter("_candidates", is_random), lambda c: F.struct(
         c["start"].alias("start"), F.lit(3).alias("kind"), (c["start"] + F.length(c["text"])).alias("end")))
