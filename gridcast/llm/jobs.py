@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import (bpe_automaton, decontamination, language_id, quality_classifier,
-                          secret_scan, simhash_dedup, substring_dedup, token_files, toxicity)
+                          secret_scan, simhash_dedup, substring_dedup, token_files, toxicity, vector_graph)
 from gridcast.llm import line_quality as line_quality_rules
 from gridcast.llm.training import fold
 from gridcast.runtime import fresh_path
@@ -98,3 +98,9 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document earlier documents already have, and a digest of the rest."""
     return substring_dedup.remove_repeated_passages(read_table(spark, root, "documents")).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched for among all."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return vector_graph.nearest(vector_graph.build_index(vectors), vectors.where("vec_id % 100 = 0"))
