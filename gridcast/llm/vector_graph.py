@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from gridcast.llm.textbatch import ranges
 from gridcast.runtime import cut_lineage
 
-SHARD_ROWS = 8192
+MOST_ROWS = 65_536  # of a shard; each further shard costs every query a search
+LEAST_ROWS = 4096  # unless there are no more; smaller shards serve more cores at once
 DEGREE = 32
 BEAM = 64
 RELAXATION = 1.2
@@ -60,7 +61,7 @@ def _beam_search(graph: Graph, n: int, queries: np.ndarray, beam: int) -> tuple[
     data, norms, links = graph
     starts = np.arange(min(STARTS, n))
     rows = np.arange(len(queries))
-    nodes = np.full((len(queries), beam), -1)
+    nodes = np.full((len(queries), beam), -1, dtype=np.int32)
     far = np.full((len(queries), beam), np.inf, dtype=np.float32)
     first = norms[starts] - 2 * queries @ data[starts].T
     order = np.argsort(first, axis=1)
@@ -83,7 +84,7 @@ def _beam_search(graph: Graph, n: int, queries: np.ndarray, beam: int) -> tuple[
         gaps = np.concatenate([far[rows], gap], axis=1)
         order = np.argsort(gaps, axis=1, kind="stable")[:, :beam]
         far[rows] = np.take_along_axis(gaps, order, axis=1)
-        nodes[rows] = np.take_along_axis(np.concatenate([nodes[rows], np.where(new, near, -1)], axis=1), order, axis=1)
+        nodes[rows] = np.take_along_axis(np.concatenate([nodes[rows], np.where(new, near, np.int32(-1))], axis=1), order, axis=1)
         followed[rows] = np.take_along_axis(np.concatenate([followed[rows], ~new], axis=1), order, axis=1)
     return nodes, far
 
@@ -129,7 +130,7 @@ def _link_back(graph: Graph, new: np.ndarray) -> None:
 
 def build_graph(data: np.ndarray) -> np.ndarray:
     """Links of every vector; the vectors should come in no particular order."""
-    graph = Graph(data, (data ** 2).sum(axis=1), np.full((len(data), DEGREE), -1))
+    graph = Graph(data, (data ** 2).sum(axis=1), np.full((len(data), DEGREE), -1, dtype=np.int32))
     done = 1
     while done < len(data):
         new = np.arange(done, min(len(data), 2 * done, done + BATCH))
@@ -154,7 +155,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                shard_rows: int = SHARD_ROWS) -> DataFrame:
+                most_rows: int = MOST_ROWS, least_rows: int = LEAST_ROWS) -> DataFrame:
     """The index: ``vec_id``, ``vector``, ``shard``, ``dim``, ``node`` and ``links`` of every vector.
 
     Vectors that are null, empty, all zero, or hold a null or non-finite component
@@ -164,7 +165,8 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     """
     usable = _usable(vectors, id_col, vector_col)
     kind = dict(usable.dtypes)["vector"]
-    shards = max(1, math.ceil(usable.count() / shard_rows))
+    total, cores = usable.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, math.ceil(total / most_rows), min(cores, total // least_rows))
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
@@ -185,8 +187,9 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
             "node": node, "links": pa.ListArray.from_arrays(offsets, own[own >= 0])})
 
     return cut_lineage(
-        usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).groupBy("shard", "dim")
-        .applyInArrow(build, f"vec_id long, vector {kind}, shard int, dim int, node long, links array<long>"))
+        usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+        .repartitionByRange(shards, "shard").groupBy("shard", "dim")
+        .applyInArrow(build, f"vec_id long, vector {kind}, shard int, dim int, node long, links array<int>"))
 
 
 class _Shard:
@@ -199,7 +202,7 @@ class _Shard:
         self.scale = np.abs(matrix).max()
         links = rows["links"].combine_chunks()
         sizes = links.value_lengths().to_numpy()[self.first[:-1]]  # the others have none
-        table = np.full((len(sizes), DEGREE), -1)
+        table = np.full((len(sizes), DEGREE), -1, dtype=np.int32)
         table[np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)] = links.flatten()
         data = _scaled(self.vectors, self.scale)
         self.graph = Graph(data, (data ** 2).sum(axis=1), table)

@@ -16,15 +16,15 @@ def _exact(vectors: dict[int, np.ndarray], query: int, k: int) -> list[tuple[flo
     return sorted(gaps)[:k]
 
 
-@pytest.mark.parametrize("shard_rows", [300, 5000])
-def test_recall_and_scores(spark, shard_rows):
+@pytest.mark.parametrize("most_rows", [300, 5000])
+def test_recall_and_scores(spark, most_rows):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 24))
     vectors = centres[rng.integers(0, 20, 2000)] + 0.3 * rng.normal(size=(2000, 24))
     vectors[500:900] = vectors[0]  # many copies
     vectors = vectors.astype(np.float32)
     rows = spark.createDataFrame([(i, v.tolist(), 7) for i, v in enumerate(vectors)], SCHEMA)
-    index = build_index(rows, shard_rows=shard_rows)
+    index = build_index(rows, most_rows=most_rows, least_rows=most_rows)
     assert index.count() == 2000
     known = dict(enumerate(vectors.astype(np.float64)))
     found: dict[int, list] = {}
