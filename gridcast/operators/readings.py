@@ -26,23 +26,26 @@ def winner_struct() -> Column:
                     F.col("topology_id").alias("topology_id"))
 
 
+def _current(rows: DataFrame, *more: Column) -> DataFrame:
+    agg = rows.groupBy(*KEY).agg(F.max(winner_struct()).alias("w"), *more)
+    return agg.select("meter_id", "time_id",
+                      F.col("w.topology_id").alias("topology_id"),
+                      F.col("w.net_demand").alias("net_demand"),
+                      F.col("w.loaded_at").alias("loaded_at"),
+                      *agg.columns[3:])
+
+
 def current_from_versions(versions: DataFrame) -> DataFrame:
     """One row per meter-hour: the winning version and the number of distinct versions.
 
     ``versions`` must already be distinct rows.
     """
-    agg = versions.groupBy(*KEY).agg(F.max(winner_struct()).alias("w"),
-                                     F.count(F.lit(1)).alias("versions"))
-    return agg.select("meter_id", "time_id",
-                      F.col("w.topology_id").alias("topology_id"),
-                      F.col("w.net_demand").alias("net_demand"),
-                      F.col("w.loaded_at").alias("loaded_at"),
-                      "versions")
+    return _current(versions, F.count(F.lit(1)).alias("versions"))
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
-    """Current value of every meter-hour from raw readings (repeats count once)."""
-    return current_from_versions(readings.select(*READING_COLUMNS).distinct())
+    """Current value of every meter-hour from raw readings; repeats change nothing."""
+    return _current(readings.select(*READING_COLUMNS))
 
 
 def orphan_flags(readings: DataFrame, time_slots: DataFrame, points: DataFrame) -> DataFrame:

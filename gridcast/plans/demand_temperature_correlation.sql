@@ -18,7 +18,7 @@ w AS (
   FROM region_stations rs
   JOIN stations s ON s.station_id = rs.station_id
   JOIN weather_obs o ON starts_with(o.source_file, replace(s.station_name, ' ', ''))
-  WHERE rs.model_order IS NOT NULL AND o.temp IS NOT NULL AND o.temp <> 999.9
+  WHERE o.temp IS NOT NULL AND o.temp <> 999.9
 ),
 j AS (SELECT h.region, h.ts, h.demand, w.temp FROM h JOIN w USING (region, ts))
 SELECT region, CAST(date_trunc('month', ts) AS DATE) AS month, COUNT(*) AS n,

@@ -86,9 +86,8 @@ def weather_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def degree_days_by_station(spark: SparkSession, root: str, base: float = 18.0) -> DataFrame:
-    """Daily heating and cooling degree days per station from hourly temperatures."""
-    rows = station_weather(Tables(spark, root))
+def degree_days(t: Tables, base: float = 18.0) -> DataFrame:
+    rows = station_weather(t)
     temps = rows.select("station_id", "ts", _valid("temp").alias("temp")).filter(
         F.col("temp").isNotNull()).distinct()
     agg = temps.groupBy("station_id", F.col("ts").cast("date").alias("day")).agg(
@@ -101,6 +100,11 @@ def degree_days_by_station(spark: SparkSession, root: str, base: float = 18.0) -
     )
 
 
+def degree_days_by_station(spark: SparkSession, root: str, base: float = 18.0) -> DataFrame:
+    """Daily heating and cooling degree days per station from hourly temperatures."""
+    return degree_days(Tables(spark, root), base)
+
+
 def weather_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """A complete hourly temperature series per station, gaps filled linearly in time."""
     rows = station_weather(Tables(spark, root))
@@ -124,16 +128,14 @@ def weather_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _demand_with_temperature(t: Tables) -> DataFrame:
-    """Hourly regional demand of modelled regions joined to their station's valid temperatures."""
-    modelled = t.region_stations.filter(F.col("model_order").isNotNull()).select("region")
-    hourly = regional_hourly(t).join(F.broadcast(modelled), "region", "inner")
+    """Hourly demand of every configured region joined to its station's valid temperatures."""
     temps = region_weather(t).select("region", "ts", _valid("temp").alias("temp")).filter(
         F.col("temp").isNotNull())
-    return hourly.join(temps, ["region", "ts"], "inner")
+    return regional_hourly(t).join(temps, ["region", "ts"], "inner")
 
 
 def temperature_band_demand(spark: SparkSession, root: str, width: float = 2.0) -> DataFrame:
-    """Mean hourly demand per two-degree band of observed temperature, per modelled region."""
+    """Mean hourly demand per two-degree band of observed temperature, per configured region."""
     rows = _demand_with_temperature(Tables(spark, root))
     band = (F.floor(F.col("temp") / width) * width).cast("double")
     return rows.groupBy("region", band.alias("band")).agg(
