@@ -97,6 +97,7 @@ class ForecastSpec:
     search: SearchSpace = field(default_factory=SearchSpace)
     final_max_trees: int = 1000
     final_patience: int = 20
+    train_before: dt.date | None = None  # models see no later rows; None: all rows
 
     @property
     def history_start(self) -> dt.date:

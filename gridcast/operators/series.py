@@ -4,6 +4,7 @@
   window over the whole series: rows are counted per (series, bucket), the
   small table of counts gives each bucket its starting offset, and rows are
   numbered inside their bucket only.
+* :func:`running_totals` sums values in order in the same way.
 * :func:`top_k` keeps the first ``k`` rows per group in two phases: first per
   (group, salt bucket), then per group over at most ``k x buckets`` rows, so a
   hot group never lands whole in one task.
@@ -47,6 +48,22 @@ def sequence_numbers(df: DataFrame, keys: list[str], order: list, bucket: Column
         "_bucket", "_rn", "_offset")
 
 
+def running_totals(df: DataFrame, keys: list[str], order: str, values: list[str], bucket: Column) -> DataFrame:
+    """Replace each of ``values`` by its sum over all rows up to this one, per ``keys``.
+
+    ``order`` must be unique within ``keys`` and ``bucket`` must not decrease along
+    it.  Only one bucket of one series is ever sorted in a task.
+    """
+    b = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(v) for v in values]).select(
+        *keys, "_bucket", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = b.withColumns({v: F.sum(v).over(within) for v in values})
+    out = join_dim(summed, offsets, [*keys, "_bucket"])
+    return out.withColumns({v: F.col(v) + F.col(f"_before_{v}") for v in values}).select(*df.columns)
+
+
 def top_k(df: DataFrame, group: list[str], order: list, k: int, salt_col: str,
           buckets: int = SALT_BUCKETS) -> DataFrame:
     """First ``k`` rows per ``group`` by ``order`` (a total order), with ``rank`` 1..k."""
