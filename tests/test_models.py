@@ -7,8 +7,12 @@ minutes; the jobs' defaults are the full search and caps.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import os
+from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
@@ -16,8 +20,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from gridcast.config import FEATURES, ForecastSpec, SearchSpace
+from gridcast.plans import evaluation
 from gridcast.plans import forecasting as fc
 from gridcast.plans import models as m
+from gridcast.plans import point_forecasts
 from gridcast.plans import training as tr
 
 SPEC = ForecastSpec(
@@ -204,3 +210,68 @@ def test_forecast_error_by_lead_runs_on_published(spark, small_root, trained, tm
     rows = got.collect()
     assert rows and all(r.n > 0 and r.mae >= abs(r.bias) - 1e-9 for r in rows)
     assert {r.region for r in rows} <= set(trained.region)
+
+
+def test_metrics_of_given_predictions(spark):
+    rows = [("A", 10.0, 12.0), ("A", 14.0, 13.0), ("A", 18.0, 18.0), ("B", 5.0, 6.0), ("B", 5.0, 5.0)]
+    found = {r["region"]: tuple(r)[1:] for r in
+             m._metrics(spark.createDataFrame(rows, "region string, demand double, prediction double")).collect()}
+    assert found["A"] == (3, pytest.approx(math.sqrt(5 / 3)), pytest.approx(1 - 5 / 32))
+    assert found["B"] == (2, pytest.approx(math.sqrt(1 / 2)), None)  # demand never changes
+
+
+def test_backtest_rows_and_residuals(spark, small_root, trained):
+    rows = tr.training_set(spark, small_root).toPandas()
+    day = rows["ts"].dt.date.mode()[0]
+    got = m.backtest(spark, small_root, day, day, SPEC).toPandas()
+    want = rows[rows["ts"].dt.date == day]
+    order = ["region", "ts", "temp"]
+    got, want = (x.sort_values(order).reset_index(drop=True) for x in (got, want))
+    assert len(got) == len(want) > 0
+    assert (got["actual"] - want["demand"]).abs().max() < 1e-9
+    assert (got["residual"] - (got["actual"] - got["predicted"])).abs().max() < 1e-9
+    for c in ("temp", "wind_speed", "wind_dir", "humidity", "pressure"):
+        assert np.allclose(got[c].astype(float), want[c].astype(float), equal_nan=True)
+    models = m.load_models(m.ensure_models(spark, small_root, SPEC))
+    row = m.feature_frame(spark.createDataFrame(want.head(1)))
+    assert models[want["region"][0]].transform(row).first()["prediction"] == pytest.approx(got["predicted"][0])
+
+
+def test_later_demand_changes_no_evaluated_prediction(spark, small_root, tmp_path):
+    days = 400  # the small tables have too few rows for a later cut
+    cut = SPEC.as_of - dt.timedelta(days=days)
+    spec = replace(SPEC, search=replace(SPEC.search, l2_penalty=(5.0,), max_trees=5), final_max_trees=6)
+    for name in os.listdir(small_root):
+        if name != "meter_readings.parquet":
+            os.symlink(os.path.join(small_root, name), tmp_path / name)
+    readings, slots = (spark.read.parquet(f"{small_root}/{name}.parquet") for name in ("meter_readings", "time_slots"))
+    later = slots.where(F.col("day") >= cut).select("time_id", F.lit(3).alias("times"))
+    (readings.join(F.broadcast(later), "time_id", "left")
+     .withColumn("net_demand", (F.col("net_demand") * F.coalesce("times", F.lit(1))).cast("decimal(18,3)"))
+     .select(readings.columns).write.parquet(str(tmp_path / "meter_readings.parquet")))
+    order = ["region", "ts", "predicted", "actual"]
+    before, after = (evaluation.time_split_evaluation(spark, str(root), days, spec).toPandas()
+                     .sort_values(order).reset_index(drop=True) for root in (small_root, tmp_path))
+    assert before["is_test"].any() and (before["actual"] != after["actual"]).any()
+    assert before["predicted"].notna().any()
+    for c in ("predicted", "baseline"):
+        pd.testing.assert_series_equal(before[c], after[c])
+    assert (before["is_test"] == (before["ts"] >= pd.Timestamp(cut))).all()
+    known = before[~before["is_test"]]
+    first = before.iloc[-1]
+    same = known[(known["region"] == first["region"]) & (known["ts"].dt.weekday == first["ts"].weekday())
+                 & (known["ts"].dt.hour == first["ts"].hour)]
+    same = same if len(same) else known[known["region"] == first["region"]]
+    assert first["baseline"] == pytest.approx(same["actual"].mean())
+
+
+def test_point_forecasts_sum_to_the_regional_ones(spark, small_root, trained, tmp_path):
+    out = str(tmp_path / "points")
+    got = point_forecasts.point_demand_forecast(spark, small_root, out, SPEC)
+    assert point_forecasts.point_demand_forecast(spark, small_root, out, SPEC).count() == got.count() > 0
+    sums = got.groupBy("run_date", "region", "ts").agg(F.sum("share").alias("share"), F.sum("forecast").alias("total"))
+    regional = fc.demand_forecast(spark, small_root, str(tmp_path / "regions"), SPEC).distinct()
+    both = sums.join(regional, ["run_date", "region", "ts"]).toPandas()
+    assert len(both) == sums.count()
+    assert np.allclose(both["share"], 1)
+    assert np.allclose(both["total"].astype(float), both["forecast"].astype(float), equal_nan=True)
