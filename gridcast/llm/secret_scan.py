@@ -5,6 +5,8 @@ hexadecimal strings.  Further candidates are long strings that mix letters and
 digits.  For each, an encoding is inferred (16, 36 or 64 symbols), and three tests
 ask whether a random string in it would look so: chi-squared uniformity of the
 symbols, runs above and below the middle of the alphabet, and serial correlation.
+Uniformity is tested for single symbols and for capitals, small letters and digits as
+groups, which sets names and paths apart that are too short to tell by single symbols.
 
 Random strings have evenly spread p-values, while identifiers and prose pile up
 near zero, the more so the longer they are.  A fixed limit by length therefore finds
@@ -35,6 +37,7 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BINS = 20
+BLOCK = 64
 MAX_FALSE_SHARE = 0.05
 
 _SPAN = "array<struct<start: int, kind: int, end: int>>"
@@ -46,23 +49,46 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _of_earlier(values: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each item, all items before it merged into ``start``.
+
+    Whole blocks are merged once, so that the work stays close to the number of items.
+    """
+    def merged(items: Column, first: Column, n: Column) -> Column:
+        return F.aggregate(F.slice(items, first + 1, n), start, merge)
+
+    def blocks(items: Column) -> Column:
+        last = F.floor(F.size(items) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: merged(items, b * BLOCK, F.lit(BLOCK)))
+
+    def each(items: Column, before: Column) -> Column:
+        return F.transform(items, lambda _, i: merge(
+            F.get(before, F.floor(i / BLOCK).cast("int")), merged(items, i - i % BLOCK, i % BLOCK)))
+
+    return _let(values, lambda items: _let(blocks(items), lambda whole: _let(
+        F.transform(whole, lambda _, b: merged(whole, F.lit(0), b)), lambda before: each(items, before))))
+
+
 def _occurrences(text: Column, pattern: str, group: int) -> Column:
     """Start, end and length of a group, of every leftmost match that doesn't overlap the last."""
     found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
                      F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("group"),
                      F.split(text, pattern, -1).alias("gaps"))
 
-    def total(parts: Column) -> Column:
-        return F.aggregate(parts, F.lit(0), lambda n, part: n + F.length(part))
+    def steps(parts: Column) -> Column:
+        return F.transform(parts["whole"], lambda match, i: F.length(F.get(parts["gaps"], i)) + F.length(match))
 
-    def places(parts: Column) -> Column:
-        return F.transform(parts["whole"], lambda match, i: _let(
-            total(F.slice(parts["gaps"], F.lit(1), i + 1)) + total(F.slice(parts["whole"], F.lit(1), i)),
-            lambda start: F.struct(
-                start.alias("start"), (start + F.length(match)).alias("end"),
-                F.length(F.get(parts["group"], i)).alias("size"), match.alias("text"))))
+    def places(parts: Column, steps: Column) -> Column:
+        return _let(_of_earlier(steps, F.lit(0), lambda a, b: a + b), lambda before: F.transform(
+            parts["whole"], lambda match, i: _let(F.get(before, i) + F.get(steps, i), lambda end: F.struct(
+                (end - F.length(match)).alias("start"), end.alias("end"),
+                F.length(F.get(parts["group"], i)).alias("size"), match.alias("text")))))
 
-    return _let(found, places)
+    return _let(found, lambda parts: _let(steps(parts), lambda steps: places(parts, steps)))
 
 
 def _base_spans(text: Column) -> Column:
@@ -98,6 +124,29 @@ def _candidates(text: Column) -> Column:
     return F.when(text.rlike("(?<![A-Za-z0-9+/_-])" + CANDIDATE), listed).otherwise(F.array().cast(_CANDIDATE))
 
 
+def _apart(spans: str, candidates: str) -> Column:
+    """The candidates that overlap no span.
+
+    In one order by start, a span that overlaps a candidate either began before it,
+    and then the last end so far tells, or comes right after it.
+    """
+    both = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("").alias("text"))),
+        F.transform(candidates, lambda c: F.struct(
+            c["start"].alias("start"), (c["start"] + F.length(c["text"])).alias("end"), c["text"].alias("text")))))
+
+    def apart(items: Column) -> Column:
+        ends = F.transform(items, lambda m: F.when(m["text"] == "", m["end"]).otherwise(0))
+        marked = _let(_of_earlier(ends, F.lit(0), _larger), lambda last: F.transform(items, lambda m, i: _let(
+            F.get(items, i + 1), lambda after: F.when(
+                (m["text"] != "") & (F.get(last, i) <= m["start"])
+                & ~F.coalesce((after["text"] == "") & (after["start"] < m["end"]), F.lit(False)), m))))
+        return F.filter(marked, lambda m: m.isNotNull())
+
+    return F.when(F.size(candidates) > 0, _let(both, apart)).otherwise(
+        F.array().cast("array<struct<start: int, end: int, text: string>>"))
+
+
 def _tail(z: Column) -> Column:
     """Upper tail of the normal distribution, by a logistic approximation."""
     z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
@@ -136,10 +185,16 @@ def randomness(text: Column) -> Column:
         run_sd = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-6)))
         spread = F.aggregate(x, F.lit(1e-9), lambda s, y: s + (y - mean) * (y - mean))
         serial = F.aggregate(steps, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean)) / spread
-        least = F.least(_tail(uneven), 2 * _tail(F.abs(runs - 1 - both / n) / run_sd),
+        first = F.size(F.filter(x, lambda y: y < F.when(k == 64, 26).otherwise(10))).cast("double")
+        second = F.size(F.filter(x, lambda y: (y >= 26) & (y < 52))).cast("double")
+        off = lambda count, share: F.pow(count - n * share, F.lit(2.0)) / (n * share)
+        kinds = F.when(k == 64, F.exp(-(off(first, F.lit(26 / 64)) + off(second, F.lit(26 / 64))
+                                        + off(n - first - second, F.lit(12 / 64))) / 2)).otherwise(
+            2 * _tail(F.sqrt(off(first, 10 / k) / (1 - 10 / k))))
+        least = F.least(_tail(uneven), kinds, 2 * _tail(F.abs(runs - 1 - both / n) / run_sd),
                         2 * _tail(F.abs(serial + 1 / n) * F.sqrt(n)), F.lit(1.0))
         return F.struct(k.alias("symbols"), F.floor(F.log2(n)).cast("int").alias("length_class"),
-                        (1 - F.pow(1 - least, F.lit(3.0))).alias("p"))
+                        (1 - F.pow(1 - least, F.lit(4.0))).alias("p"))
 
     known = F.struct(_symbols(text).alias("k"), text.alias("text"))
     return _let(known, lambda of: _let(F.struct(of["k"].alias("k"), codes(of).alias("x")),
@@ -186,18 +241,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = (docs.drop("base_spans", "spans").withColumn("base_spans", _base_spans(text))
              .withColumn("_candidates", _candidates(text)).join(F.broadcast(limits)))
 
-    def is_random(c: Column) -> Column:
-        end = c["start"] + F.length(c["text"])
-        apart = ~F.exists("base_spans", lambda s: (s["start"] < end) & (s["end"] > c["start"]))
+    def passes(c: Column) -> Column:
+        return _let(randomness(c["text"]), lambda r: r["p"] >= F.coalesce(
+            F.try_element_at("_least", r["symbols"] * 100 + r["length_class"]), least_p(r["length_class"])))
 
-        def passes(r: Column) -> Column:
-            learned = F.try_element_at("_least", r["symbols"] * 100 + r["length_class"])
-            return r["p"] >= F.coalesce(learned, least_p(r["length_class"]))
-
-        return apart & _let(randomness(c["text"]), passes)
-
-    added = F.transform(F.filter("_candidates", is_random), lambda c: F.struct(
-        c["start"].alias("start"), F.lit(3).alias("kind"), (c["start"] + F.length(c["text"])).alias("end")))
+    added = F.transform(F.filter(_apart("base_spans", "_candidates"), passes), lambda c: F.struct(
+        c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end")))
     return (found.withColumn("spans", F.array_sort(F.concat("base_spans", added.cast(_SPAN))))
             .drop("_candidates", "_least"))
 
@@ -213,13 +262,20 @@ def redact(docs: DataFrame, text_col: str = "text", mark: str = "[REDACTED]") ->
     """The documents with every secret replaced by ``mark``; overlapping ones become one mark."""
     found = find_secrets(docs.withColumn("_text", F.col(text_col)), "_text")
 
-    def shown_before(span: Column, i: Column) -> Column:
-        done = F.coalesce(F.array_max(F.transform(F.slice("spans", F.lit(1), i), lambda s: s["end"])), F.lit(0))
-        return F.when((i == 0) | (span["start"] >= done), F.concat(
-            F.substring("_text", done + 1, span["start"] - done), F.lit(mark))).otherwise("")
+    ends = F.transform("spans", lambda s: s["end"])
+
+    def pieces(done: Column) -> Column:
+        """What stands before each span and its mark, cut from the stretch of text that its block covers."""
+        def block(b: Column) -> Column:
+            begin, after = F.get(done, b * BLOCK), F.coalesce(F.get(done, (b + 1) * BLOCK), F.length("_text"))
+            return _let(F.struct(begin.alias("begin"), F.substring("_text", begin + 1, after - begin).alias("part")),
+                        lambda of: F.array_join(F.transform(F.slice("spans", b * BLOCK + 1, F.lit(BLOCK)), lambda s, i: _let(
+                            F.get(done, b * BLOCK + i), lambda at: F.when(s["start"] >= at, F.concat(
+                                F.substring(of["part"], at - of["begin"] + 1, s["start"] - at), F.lit(mark))).otherwise(""))), ""))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size("spans") - 1) / BLOCK).cast("int")), block), "")
 
-    last = F.array_max(F.transform("spans", lambda s: s["end"]))
-    clean = F.concat(F.array_join(F.transform("spans", shown_before), ""),
-                     F.substring("_text", last + 1, F.length("_text")))
+    clean = F.concat(_let(_of_earlier(ends, F.lit(0), _larger), pieces),
+                     F.substring("_text", F.array_max(ends) + 1, F.length("_text")))
     return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(F.col("_text"))).select(
         *[F.col(f"`{c}`") for c in docs.columns])
