@@ -267,8 +267,9 @@ def test_later_demand_changes_no_evaluated_prediction(spark, small_root, tmp_pat
 
 def test_point_forecasts_sum_to_the_regional_ones(spark, small_root, trained, tmp_path):
     out = str(tmp_path / "points")
-    got = point_forecasts.point_demand_forecast(spark, small_root, out, SPEC)
-    assert point_forecasts.point_demand_forecast(spark, small_root, out, SPEC).count() == got.count() > 0
+    first = point_forecasts.point_demand_forecast(spark, small_root, out, SPEC).count()
+    got = point_forecasts.point_demand_forecast(spark, small_root, out, SPEC)  # replaces its own run dates
+    assert got.count() == first > 0
     sums = got.groupBy("run_date", "region", "ts").agg(F.sum("share").alias("share"), F.sum("forecast").alias("total"))
     regional = fc.demand_forecast(spark, small_root, str(tmp_path / "regions"), SPEC).distinct()
     both = sums.join(regional, ["run_date", "region", "ts"]).toPandas()
