@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,3 +110,45 @@ def test_benchmark_leaks(spark):
     clean = decontamination.drop_leaks(docs, items)
     assert sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4, 6, 7, 9]
     assert decontamination.drop_leaks(docs, items.limit(0)).count() == 9
+
+
+def test_benchmark_leaks_against_all_windows(spark):
+    rng = random.Random(11)  # made-up items and texts that hold changed parts of them
+    words = lambda n, of=10**6: [f"w{rng.randrange(of)}" for _ in range(n)]
+    items = [words(rng.choice([7, 30, 45, 60])) for _ in range(25)] + [words(40, 2), ["la"] * 30]
+    texts = [["la"] * 300, ["la"] * 28, items[3][4:], words(60, 2) + items[25]]
+    for _ in range(300):
+        item = rng.choice(items).copy()
+        for _ in range(rng.randrange(3)):
+            item[rng.randrange(len(item))] = "other"
+        half = rng.randrange(len(item))
+        item = rng.choice([item, item[half:] + item[:half], item[rng.randrange(8):]])
+        texts.append(words(rng.randrange(30)) + item + words(rng.randrange(30)))
+    shingles = lambda text: [" ".join(text[i:i + 5]) for i in range(max(len(text) - 4, 1))]
+    want = {}
+    for i, text in enumerate(texts):
+        own = shingles(text)
+        for j, item in enumerate(map(shingles, items)):
+            if set(own) & set(item):
+                sides = ((Counter(own[max(a, 0):a + len(item)]), Counter(item)) for a in range(1 - len(item), len(own)))
+                best = max((a & b).total() / (a | b).total() for a, b in sides)
+                if best >= 0.8:
+                    want[i, j] = pytest.approx(best)
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == want and len(want) > 80
+
+
+def test_fingerprints_of_similar_windows_lie_within_the_radius():
+    rng = np.random.default_rng(4)
+    hashes = rng.integers(0, 1 << 64, (4000, 45), dtype=np.uint64)  # 40 shingles each, 35 of them shared
+    sides = [decontamination.simhash(part.ravel(), np.arange(0, part.size + 1, 40)) for part in (hashes[:, :40], hashes[:, 5:])]
+    assert (np.bitwise_count(sides[0] ^ sides[1]) <= 20).mean() > 0.999
+
+
+def test_a_long_text_of_one_word_is_searched_quickly(spark):
+    items = spark.createDataFrame([(1, "word " * 2000)], "item_id long, text string")
+    began = time.monotonic()
+    (found,) = decontamination.find_leaks(spark.createDataFrame([(1, "word " * 100_000)], "doc_id long, text string"), items).collect()
+    assert found["similarity"] == 1 and found["first_word"] == 0 and time.monotonic() - began < 20
