@@ -1,6 +1,6 @@
 """Language of a text by multinomial naive Bayes over hashed character n-grams.
 
-The n-grams are runs of two and three bytes of the lower-cased text.  Training
+The n-grams are runs of one to three characters of the lower-cased text.  Training
 counts them per language on a bounded sample.  Scoring looks up each n-gram's row
 in the matrix of log-probabilities, which has a fixed size per language, and adds
 the rows up per text.
@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.textbatch import LOWER, NOT_LETTER, Slice, owner, slices
+from gridcast.llm.textbatch import NOT_LETTER, Slice, owner, slices
 from gridcast.llm.training import labelled_sample
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
 
+# Lower case of the characters that two bytes can number, where it is a single one.
+_LOWER = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else c for c in range(1 << 16)])
+
 
 class Model(NamedTuple):
     languages: list[str]
@@ -31,19 +34,21 @@ class Model(NamedTuple):
 
 def grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and document of every n-gram that has a letter in it."""
-    low, doc = LOWER[part.data].astype(np.int64), owner(part.offsets)
-    letter = ~NOT_LETTER[part.data]
+    chars = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
+    low = np.where(chars < len(_LOWER), _LOWER[np.minimum(chars, len(_LOWER) - 1)], chars)
+    doc = owner(part.offsets)[(part.data & 0xC0) != 0x80]
+    letter = ~NOT_LETTER[np.minimum(low, 255)]
     buckets, docs = [], []
-    for n in (2, 3):
+    for n in (1, 2, 3):
         if len(low) < n:
             continue
         size = len(low) - n + 1
         code, any_letter = np.zeros(size, np.int64), np.zeros(size, bool)
         for k in range(n):
-            code = (code << 8) | low[k:k + size]
+            code = (code << 21) | low[k:k + size]
             any_letter |= letter[k:k + size]
         keep = any_letter & (doc[:size] == doc[n - 1:])
-        buckets.append((((code[keep] * 4 + n) * 0x9E3779B97F4A7C1) >> 24) & (BUCKETS - 1))
+        buckets.append(((code[keep] * 0x9E3779B97F4A7C1) >> 40) & (BUCKETS - 1))
         docs.append(doc[:size][keep])
     if not buckets:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)

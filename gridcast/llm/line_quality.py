@@ -4,7 +4,8 @@ A linear-chain conditional random field marks every line of a text as content or
 boilerplate, from how the line looks and from its neighbours.  Viterbi decoding
 finds the likeliest marks of the whole text, and the share of its bytes in
 content lines decides whether it stays.  The model learns from documents labelled
-as good or poor, whose lines stand for content and boilerplate.
+as good or poor, whose lines stand for content and boilerplate.  They are joined end
+to end in mixed order, so that the model also sees where one kind follows the other.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from gridcast.llm.training import labelled_texts
 
 MIN_WORDS = 50
 SLICE_BYTES = 4 << 20
+JOINED = 8  # texts in one training sequence
 CONTENT = 1
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -153,7 +155,7 @@ def viterbi(points: np.ndarray, move: np.ndarray, first: np.ndarray) -> np.ndarr
     return label
 
 
-def fit(features: np.ndarray, labels: np.ndarray, first: np.ndarray, rounds: int = 150) -> Model:
+def fit(features: np.ndarray, labels: np.ndarray, first: np.ndarray, rounds: int = 300) -> Model:
     """Maximise the regularised likelihood by gradient steps over forward and backward sums."""
     n = len(labels)
     emit, move = np.zeros((features.shape[1], 2)), np.zeros((2, 2))
@@ -189,7 +191,7 @@ def fit(features: np.ndarray, labels: np.ndarray, first: np.ndarray, rounds: int
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 1000) -> Model | None:
-    """Fit to the lines of about ``per_label`` documents of each label (1 good, 0 poor).
+    """Fit to the joined lines of about ``per_label`` documents of each label (1 good, 0 poor).
 
     Returns None if a label is missing.
     """
@@ -208,12 +210,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 1000)
     rows.sort(key=lambda r: (r["id"] is None, r["id"], r["label"]))
     if {r["label"] for r in rows} != {0, 1}:
         return None
+    rows = [rows[i] for i in np.random.default_rng(0).permutation(len(rows))]
     n_features = measure(Slice(0, np.frombuffer(b"a", np.uint8), np.array([0, 1])))[1].shape[1]
     width = -(-n_features // 8)
     bits = np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), np.uint8).reshape(-1, width)
     sizes = np.array([len(r["bits"]) // width for r in rows])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
     return fit(np.unpackbits(bits, axis=1)[:, :n_features].astype(float),
-               np.repeat([r["label"] for r in rows], sizes), np.concatenate([[0], np.cumsum(sizes)]))
+               np.repeat([r["label"] for r in rows], sizes), np.unique([*ends[::JOINED], ends[-1]]))
 
 
 def judge(docs: DataFrame, model: Model | None, min_content: float = 0.5, id_col: str = "doc_id",

@@ -94,8 +94,12 @@ def fit_hinge(rows: np.ndarray, ratio: np.ndarray, y: np.ndarray, cost: float =
     return np.append(weights, bias).astype(np.float32)
 
 
-def fit(rows: np.ndarray, labels: np.ndarray) -> Model:
-    """Fit ratios, hinge-loss weights and calibration to indicator rows."""
+def fit(rows: np.ndarray, labels: np.ndarray, stands_for: np.ndarray) -> Model:
+    """Fit ratios, hinge-loss weights and calibration to indicator rows.
+
+    ``stands_for`` is the number of documents behind each row.  It weighs the rows of
+    the calibration, so a sample that evens the labels out gives the scores of all rows.
+    """
     if len(set(labels.tolist())) < 2:  # nothing to tell apart: the smoothed share of ones
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Model(np.zeros(FEATURES + 1, np.float32), 0.0, float(np.log(share / (1 - share))))
@@ -110,7 +114,7 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Model:
     for k in range(3):
         if len(set(labels[part != k].tolist())) == 2:
             margins[part == k] = score_rows(rows[part == k], weights(rows[part != k], labels[part != k]))
-    return Model(weights(rows, labels), *fit_sigmoid(margins, labels))
+    return Model(weights(rows, labels), *fit_sigmoid(margins, labels, stands_for))
 
 
 def score_rows(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -129,15 +133,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 1500)
             for part in slices(batch.column(0), max_texts=MAX_TEXTS):
                 bits = np.packbits(indicators(part), axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(part.first, part.n), batch.column(2).slice(part.first, part.n),
-                     pa.array([row.tobytes() for row in bits], pa.binary())], names=["id", "label", "bits"])
+                    [*(batch.column(k).slice(part.first, part.n) for k in (1, 2, 3)),
+                     pa.array([row.tobytes() for row in bits], pa.binary())], names=["id", "label", "rate", "bits"])
 
-    found = sorted(labelled_texts(docs, labels, label, per_label).select("text", "doc_id", label)
-                   .mapInArrow(run, "id long, label int, bits binary").collect(),
+    found = sorted(labelled_texts(docs, labels, label, per_label).select("text", "doc_id", label, "rate")
+                   .mapInArrow(run, "id long, label int, rate double, bits binary").collect(),
                    key=lambda r: (r["id"] is None, r["id"], r["label"], bytes(r["bits"])))
     rows = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in found), np.uint8)
                          .reshape(len(found), FEATURES // 8), axis=1)
-    return fit(rows, np.array([r["label"] for r in found], dtype=np.int64))
+    return fit(rows, np.array([r["label"] for r in found], dtype=np.int64),
+               1 / np.array([r["rate"] for r in found], dtype=np.float64))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
