@@ -15,7 +15,8 @@ The state after an arc depends on its label alone.  Written out, a vocabulary
 of 50,000 tokens has about a billion arcs, so the transition table keeps the
 gadgets: whether ``w`` leaves the state after ``x`` follows from the gadgets
 that made ``x`` and ``w`` and from the removed arcs, in a few table reads.
-Words are encoded together, one byte position after another, in numpy.
+Words are encoded together, one byte position after another, in numpy; a word of
+100 bytes or more is encoded by itself, in time proportional to its length.
 
 Pre-splitting follows the byte-level pre-tokenizer.  Special tokens in a text
 become their own ids.
@@ -33,11 +34,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from gridcast.llm.pieces import encode_slice
-from gridcast.llm.textbatch import slices
+from gridcast.llm.textbatch import ranges, slices
 
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SLICE_BYTES = 16 << 20
+LONG_WORD = 100  # bytes from which a word is encoded by itself
+BLOCK = 1 << 13
 _ALWAYS = np.int64(1) << 40
 
 
@@ -160,6 +163,12 @@ class Automaton:
         cuts = np.flatnonzero(np.diff(lengths[order], prepend=-1, append=-1))
         for begin, end in zip(cuts[:-1], cuts[1:]):
             group, length = order[begin:end], int(lengths[order[begin]])
+            if length >= LONG_WORD:
+                for i in group:
+                    found.append(self._long_word(np.frombuffer(words[i], np.uint8)))
+                    owners.append(np.full(len(found[-1]), i))
+                    sizes[i] = len(found[-1])
+                continue
             text = np.frombuffer(b"".join([words[i] for i in group]), np.uint8)
             last = self._last_tokens(text.reshape(len(group), length).T.astype(np.int64))
             # Arc labels backwards from the end of each word.
@@ -196,6 +205,48 @@ class Automaton:
                 last[end, at] = token
         return last
 
+    def _long_word(self, text: np.ndarray) -> np.ndarray:
+        """The arc labels of one word, last one first.
+
+        For a block of places, all labels that the word holds there are found at once,
+        and so are the neighbours that the automaton allows; only the walk goes place by place.
+        """
+        last, longest = [-1] * (len(text) + 1), int(self.label_sizes.max())
+        for base in range(0, len(text), BLOCK):
+            start, end, token = self._labels_in(text, max(base - longest, 0), min(base + BLOCK, len(text)))
+            by_end = np.argsort(end, kind="stable")
+            ends, before = end[by_end], token[by_end]
+            order = np.argsort(start, kind="stable")
+            order = order[np.searchsorted(start[order], base):]
+            start, end, token = start[order], end[order], token[order]
+            first = np.searchsorted(ends, start)
+            n = np.searchsorted(ends, start, "right") - first
+            pair = np.unique(before[ranges(first, n)] * self.size + np.repeat(token, n))
+            allowed = set(pair[self.follows(*np.divmod(pair, self.size))].tolist())
+            for i, j, t in zip(start.tolist(), end.tolist(), token.tolist()):
+                if last[j] < 0 and (not i or last[i] * self.size + t in allowed):
+                    last[j] = t
+        out, at, sizes = [], len(text), self.label_sizes
+        while at:
+            out.append(last[at])
+            at -= int(sizes[last[at]])
+        return np.array(out, dtype=np.int64)
+
+    def _labels_in(self, text: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Start, end and token of every arc label that a word holds from ``low`` up to ``high``."""
+        found, place, depth = [], np.arange(low, high), 0
+        node = np.zeros(len(place), dtype=np.int64)
+        while len(place):
+            node = self.next.get(node * 256 + text[place + depth])
+            depth += 1
+            on = node >= 0
+            place, node = place[on], node[on]
+            token = self.token_at[node]
+            found.append(np.stack([place, place + depth, token])[:, token >= 0])
+            on = place + depth < len(text)
+            place, node = place[on], node[on]
+        return np.concatenate(found, axis=1)
+
     @property
     def label_sizes(self) -> np.ndarray:
         if not hasattr(self, "_label_sizes"):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import random
+import time
 import zlib
 
 import numpy as np
@@ -42,6 +44,18 @@ def test_automaton_encodes_like_the_library(library, automaton, texts):
     assert ids.tolist() == list(itertools.chain(*want))
 
 
+def test_very_long_words(library, automaton):
+    rng = random.Random(1)
+    words = ["".join(rng.choices(letters, k=n)) for letters, n in
+             [("ACGT", 200_000), ("abcdefghijklmnopqrstuvwxyz", 50_000), ("é日я", 20_000), ("a", 30_000), ("-=", 9_000),
+              ("etaoin", 99), ("etaoin", 100), ("etaoin", 8192), ("etaoin", 8193)]]
+    want = [library.encode(w, add_special_tokens=False).ids for w in words]
+    began = time.monotonic()
+    ids, sizes = automaton.encode_pieces(words)
+    assert time.monotonic() - began < 20
+    assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == list(itertools.chain(*want))
+
+
 def test_transitions_equal_the_written_out_automaton():
     merges = [("a", "a"), ("a", "b"), ("aa", "b"), ("b", "ab"), ("aa", "aa")]
     vocabulary = {t: i for i, t in enumerate(["a", "b", *[x + y for x, y in merges]])}
