@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from gridcast.config import DEFAULT_SPEC, ForecastSpec
 from gridcast.functions.timecols import hour_end_utc_micros, hour_ending_ts, month_start, utc_date
 from gridcast.operators import demand
-from gridcast.operators.readings import READING_COLUMNS, current_readings, orphan_flags
-from gridcast.runtime import fresh_path, join_dim
+from gridcast.operators.readings import KEY, READING_COLUMNS, current_readings, orphan_flags
+from gridcast.runtime import deal_out, fresh_path, join_dim
 from gridcast.sources.current_table import CurrentReadingsTable
 from gridcast.sources.readings_ingest import ingest_readings
 from gridcast.sources.tables import Tables
@@ -73,20 +73,21 @@ def readings_upsert(spark: SparkSession, root: str, table_path: str | None = Non
 # --------------------------------------------------------------------------
 
 def duplicate_readings_report(spark: SparkSession, root: str) -> DataFrame:
-    """Meter-hours with more than one row: copies, distinct rows and values, conflicts."""
-    r = Tables(spark, root).meter_readings
-    agg = r.groupBy("meter_id", "time_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*READING_COLUMNS)).alias("distinct_rows"),
-        F.count_distinct("net_demand").alias("_nv"),
-        F.max(F.col("net_demand").isNull().cast("int")).alias("_has_null"),
-        F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_loaded"),
+    """Meter-hours with more than one row: copies, distinct rows and values, conflicts.
+
+    The readings are shuffled once, by meter and hour.  Rows, values and hours are
+    then counted one after the other within the same tasks.
+    """
+    rows = deal_out(Tables(spark, root).meter_readings.select(*READING_COLUMNS), *KEY)
+    distinct = rows.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    values = distinct.groupBy(*KEY, "net_demand").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
+    return values.groupBy(*KEY).agg(
+        F.sum("copies").alias("copies"), F.sum("distinct_rows").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_values"), F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"), (F.count(F.lit(1)) > 1).alias("conflict"),
     ).filter(F.col("copies") > 1)
-    dv = F.col("_nv") + F.col("_has_null")
-    return agg.select("meter_id", "time_id", "copies", "distinct_rows",
-                      dv.alias("distinct_values"), "first_loaded", "last_loaded",
-                      (dv > 1).alias("conflict"))
 
 
 def orphan_readings(spark: SparkSession, root: str) -> DataFrame:

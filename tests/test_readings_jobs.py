@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import load
 from gridcast.plans import readings_jobs as r
+from gridcast.runtime import deal_out
 from gridcast.sources.current_table import CurrentReadingsTable
 from gridcast.sources.readings_ingest import read_quarantine
 
@@ -95,3 +96,14 @@ def test_spikes_on_built_rows(spark, tmp_path):
     # meter 1: median of |1, 2, 2, 2, 100, 80| = 2 -> 100 (x50) and -80 (x40) flagged;
     # time_id 7 has no time slot, so its ts is NULL (it is 0.0 and not flagged).
     assert got == [(1, 5, 100.0, 50.0, False), (1, 6, -80.0, 40.0, False)]
+
+
+def test_parts_follow_the_number_of_rows(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "meter_id")
+    assert deal_out(rows, "meter_id", rows_per_task=10).rdd.getNumPartitions() == 100
+    assert deal_out(rows, "meter_id").rdd.getNumPartitions() <= 8
+
+
+def test_duplicate_report_shuffles_the_readings_once(spark, root):
+    plan = r.duplicate_readings_report(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
