@@ -130,9 +130,10 @@ def by_meter(readings: DataFrame) -> DataFrame:
 
     Per-meter jobs dedupe or pick current rows by (meter, hour) and then run
     windows by meter.  One shuffle by meter satisfies both steps, where
-    letting each step shuffle would move the whole fact twice.
+    letting each step shuffle would move the whole fact twice.  The number of
+    parts follows the readings, so that no task holds more as they grow.
     """
-    return readings.repartition("meter_id")
+    return deal_out(readings, "meter_id")
 
 
 def meter_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
