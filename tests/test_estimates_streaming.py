@@ -206,3 +206,21 @@ def test_results_of_an_empty_stream(spark, tmp_path):
     out = str(tmp_path / "nothing")
     for read in (rs.read_hourly, rs.read_daily, rs.read_side, rs.read_landed, rs.read_sessions):
         assert read(spark, out).isEmpty()
+
+
+def test_landing_writes_few_files_per_day(spark, tmp_path):
+    out = str(tmp_path / "landed")
+    hour = F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id") % 3 * 86_400)
+    rows = spark.range(0, 6000, 1, 40).select(
+        F.col("id").alias("time_id"), F.lit(1).cast("long").alias("topology_id"), (F.col("id") % 500).alias("meter_id"),
+        F.lit(1).cast("decimal(18,3)").alias("net_demand"), hour.alias("loaded_at"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's batches
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rs._landing_writer(spark, out)(rows.union(rows), 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert rs.read_landed(spark, out).count() == 6000
+    assert len(list((tmp_path / "landed").rglob("*.parquet"))) <= 3 * rs.FILES_PER_DAY
