@@ -17,6 +17,7 @@ attempts that succeeded, so repeated tasks do no harm.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 import zlib
 from array import array
@@ -50,6 +51,8 @@ def _tokenizer(text: str):
 
 def encode_pieces(spec: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the pieces end to end, and the number of ids of each."""
+    # Spark keeps every core busy with a task of its own; more threads only add CPU time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, known = _tokenizer(spec)
     new = [p for p in pieces if p not in known]
     for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):

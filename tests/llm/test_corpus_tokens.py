@@ -6,6 +6,8 @@ import hashlib
 import itertools
 import os
 import random
+import subprocess
+import sys
 import time
 import zlib
 
@@ -102,3 +104,19 @@ def test_token_files_are_read_back(spark, library, tmp_path):
         start += len(ids)
     write_token_files(docs.limit(0), str(tmp_path / "none"), FILE)
     assert read_token_files(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_a_task_encodes_in_one_thread():
+    script = """
+import os, sys
+from gridcast.llm.token_files import encode_pieces
+spec = open(sys.argv[1], encoding="utf-8").read()
+encode_pieces(spec, ["one"])
+before = len(os.listdir("/proc/self/task"))
+encode_pieces(spec, [f" word{i}" for i in range(20_000)])
+print(len(os.listdir("/proc/self/task")) - before, os.environ["TOKENIZERS_PARALLELISM"])
+"""
+    settings = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    settings["PYTHONPATH"] = os.pathsep.join(sys.path)
+    ran = subprocess.run([sys.executable, "-c", script, FILE], env=settings, capture_output=True, text=True, check=True)
+    assert ran.stdout.split() == ["0", "false"]
