@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -93,6 +94,29 @@ def test_repeated_passages(spark, monkeypatch):
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_repeated_passages_over_many_shards(spark, monkeypatch):
+    docs = spark.createDataFrame(_texts(120, 4), "doc_id long, text string").repartition(4)
+    want = sorted(map(tuple, substring_dedup.remove_repeated_passages(docs).collect()))
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", substring_dedup.CHUNK_BYTES // 50)
+    assert sorted(map(tuple, substring_dedup.remove_repeated_passages(docs).collect())) == want
+    assert sum(r[2] for r in want) > 1000
+
+
+def test_surroundings_of_many_shards_are_made_together():
+    texts = [t.encode() for _, t in _texts(60, 5)]
+    offsets, shards = np.cumsum([0, *map(len, texts)]), 300
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    anchors = np.unique(substring_dedup.anchor_runs(data, offsets).hash)
+    sizes = np.diff(substring_dedup._shard_parts(anchors, shards))
+    chunk = pa.RecordBatch.from_pylist([{
+        "chunk": 0, "ids": np.arange(60).tobytes(), "offsets": offsets.tobytes(),
+        "text": pa.compress(data.tobytes(), "zstd", asbytes=True),
+        "lists": [{"shard": s, "shared": np.packbits(np.ones(n, bool)).tobytes()} for s, n in enumerate(sizes) if n]}])
+    made = list(substring_dedup._surroundings(shards)([chunk]))
+    assert len(made) <= 16
+    assert [s for batch in made for s in batch["shard"].to_pylist()] == np.flatnonzero(sizes).tolist()
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(3)
     words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
